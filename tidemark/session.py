@@ -38,7 +38,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    return configure(spark)
+    configure(spark)
+    if spark.conf.get("spark.checkpoint.dir", None):
+        ship_package(spark)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,3 +59,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one invocation of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers that do not have it installed.
+
+    The package is zipped once per application into the shared folder and added
+    with ``addPyFile``.  On clusters where the shared folder is not a local or
+    mounted path, install the package on the executors instead.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_shipped", False):
+        return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    folder = f"{base.removeprefix('file:')}/tidemark/pyfiles"
+    os.makedirs(folder, exist_ok=True)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    path = f"{folder}/tidemark-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("tidemark", os.path.relpath(full, package_dir)))
+    sc.addPyFile(path)
+    sc._tidemark_shipped = True
