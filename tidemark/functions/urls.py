@@ -40,10 +40,8 @@ def canonical_url(url: Column, set_key: str | None = None, set_value: Column | N
             F.array(F.struct(F.lit(set_key).alias("k"), set_value.alias("v"))),
         )
         kept = F.filter(kept, lambda x: x["v"].isNotNull() & (x["v"] != F.lit("")))
-    last = F.filter(
-        kept,
-        lambda x, i: ~F.exists(F.slice(kept, i + 2, F.greatest(F.size(kept), F.lit(1))), lambda y: y["k"] == x["k"]),
-    )
+    empty = F.array().cast("array<struct<k:string,v:string>>")
+    last = F.aggregate(kept, empty, lambda acc, x: F.concat(F.filter(acc, lambda y: y["k"] != x["k"]), F.array(x)))
     joined = F.array_join(F.transform(F.array_sort(last), lambda x: F.concat(x["k"], F.lit("="), x["v"])), "&")
     canon = F.concat(
         F.lower(scheme), F.lit("://"), F.lower(host), path,
