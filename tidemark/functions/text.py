@@ -45,5 +45,5 @@ def first_nonempty(first: Column, fallback: Column) -> Column:
 
 def bedrooms(attrs: Column) -> Column:
     """Bedroom count from the first attribute of the form '<n>BR'."""
-    hit = F.filter(attrs, lambda a: a.rlike(r"^\s*\d+BR\b"))
+    hit = F.filter(attrs, lambda a: a.rlike(r"\d+BR"))
     return F.regexp_extract(F.try_element_at(hit, F.lit(1)), r"(\d+)BR", 1).try_cast("int")

@@ -38,9 +38,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    return ready(spark)
+
+
+def ready(spark: SparkSession) -> SparkSession:
+    """Prepare a session once: required settings, a checkpoint folder and the package on Python workers.
+
+    The checkpoint folder comes from ``spark.checkpoint.dir``.  Only when it is
+    unset and the master is local (one machine, so a local folder is shared by
+    every task) is a fresh folder created; on a cluster an unset folder is an
+    error raised by the first job that needs it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_ready", False):
+        return spark
     configure(spark)
-    if spark.conf.get("spark.checkpoint.dir", None):
+    if not (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()) and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    if spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir():
         ship_package(spark)
+    sc._tidemark_ready = True
     return spark
 
 

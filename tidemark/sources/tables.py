@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import ready
 from tidemark.sources.schemas import TABLES
 
 CLASSIFIED_SOURCES = ("metro_ny", "boroughs", "bayarea", "queens", "autos")
@@ -14,6 +15,7 @@ NEWSLETTER_SOURCES = ("weekly_letter",)
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with the table's declared schema."""
+    ready(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{root}/{name}.parquet")
 
 
