@@ -13,10 +13,24 @@ OWNER_SOURCES = ("owner_direct",)
 NEWSLETTER_SOURCES = ("weekly_letter",)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with the table's declared schema."""
+def read_table(spark: SparkSession, root, name: str) -> DataFrame:
+    """Scan ``<root>/<name>.parquet`` with the table's declared schema.
+
+    ``root`` may also be a mapping from table name to a DataFrame or a folder
+    path; a mapping lacking the table falls back to its ``"root"`` entry.  Jobs
+    that replay part of the data (streaming triggers, restarts) use it to hand
+    the batch jobs the rows of just the runs being processed.
+    """
     ready(spark)
-    return spark.read.schema(TABLES[name]).parquet(f"{root}/{name}.parquet")
+    schema = TABLES[name]
+    if isinstance(root, dict):
+        source = root.get(name, None)
+        if source is None:
+            return read_table(spark, root["root"], name)
+        if isinstance(source, DataFrame):
+            return source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return spark.read.schema(schema).parquet(source)
+    return spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
 
 
 def outcome(status: Column, html: Column) -> Column:
