@@ -278,3 +278,24 @@ def page_heads(spark: SparkSession, root: str) -> DataFrame:
     """Per owner index page, the first link kept by the seen-URL cut."""
     rows = owner_sequence(spark, root)
     return L.page_heads(L.take_until_seen(rows, _owner_seen(spark, root, rows)))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+_OUTCOME_SQL = "CASE WHEN status BETWEEN 200 AND 299 AND html IS NOT NULL THEN 'usable' WHEN status = 403 THEN 'blocked' ELSE 'failed' END"
+
+CLASSIFY_RESPONSES_SQL = f"""
+SELECT DISTINCT capture_id, source, kind, status, {_OUTCOME_SQL} AS outcome FROM captures
+"""
+
+CAPTURE_HEALTH_BY_RUN_SQL = f"""
+SELECT source, strftime(run_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M-%S') AS run_id, kind, outcome, count(*) AS n
+FROM (SELECT DISTINCT capture_id, source, run_ts, kind, {_OUTCOME_SQL} AS outcome FROM captures) GROUP BY ALL
+"""
+
+LATE_CAPTURE_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, source, run_ts, arrived_at FROM captures),
+r AS (SELECT DISTINCT source, run_ts AS later_ts FROM run_log)
+SELECT c.capture_id, c.source, c.run_ts, c.arrived_at, count(*) AS later_runs,
+       CAST(epoch(c.arrived_at) - epoch(c.run_ts) AS BIGINT) AS delay_s
+FROM c JOIN r ON r.source = c.source AND r.later_ts > c.run_ts AND r.later_ts <= c.arrived_at GROUP BY ALL
+"""

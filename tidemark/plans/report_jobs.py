@@ -102,3 +102,38 @@ def scope_freshness(spark: SparkSession, root: str) -> DataFrame:
     both = saved.join(seen, ["source", "scope"], "full_outer")
     lag = F.unix_seconds(F.col("last_capture")) - F.unix_seconds(F.col("last_watermark"))
     return both.select("source", "scope", "last_watermark", "last_capture", lag.alias("lag_s"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+LISTING_LIFECYCLE_SQL = r"""
+WITH f AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings)
+SELECT f.source, f.post_id, min(r.run_ts) AS first_run_ts, max(r.run_ts) AS last_run_ts,
+       count(DISTINCT f.run_id) AS runs, count(*) AS rows, max(f.updated) AS last_updated
+FROM f JOIN run_log r ON r.source = f.source AND r.run_id = f.run_id
+WHERE f.post_id IS NOT NULL AND r.status <> 'rolled_back' GROUP BY ALL
+"""
+
+SCOPE_FRESHNESS_SQL = """
+WITH s AS (SELECT source, scope, watermark AS last_watermark FROM (
+             SELECT *, row_number() OVER (PARTITION BY source, scope ORDER BY run_id DESC) AS rn FROM time_marks) WHERE rn = 1),
+c AS (SELECT source, scope, max(run_ts) AS last_capture FROM captures
+      WHERE source IN ('metro_ny', 'boroughs', 'bayarea', 'queens', 'autos') AND scope IS NOT NULL GROUP BY ALL)
+SELECT source, scope, s.last_watermark, c.last_capture,
+       CAST(epoch(c.last_capture) - epoch(s.last_watermark) AS BIGINT) AS lag_s
+FROM s FULL OUTER JOIN c USING (source, scope)
+"""
+
+PRICE_SUMMARY_BY_AREA_SQL = r"""
+WITH f AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, post_id ORDER BY updated DESC NULLS LAST, run_id DESC) AS rn
+                      FROM f WHERE post_id IS NOT NULL) WHERE rn = 1),
+p AS (SELECT *, regexp_replace(regexp_extract(link, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1), '(/d/[^/]*)?/[^/]*$', '') AS rest,
+             NULLIF(split_part(lower(regexp_replace(regexp_extract(link, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^.*@', '')), '.', 1), '') AS site,
+             TRY_CAST(replace(NULLIF(regexp_extract(trim(price), '(\d[\d,]*(?:\.\d+)?)', 1), ''), ',', '') AS DECIMAL(12,2)) AS amount
+      FROM l),
+q AS (SELECT *, list_filter(string_split(rest, '/'), lambda x: x <> '') AS dirs FROM p)
+SELECT site, CASE WHEN len(dirs) = 2 THEN dirs[1] END AS area, CASE WHEN len(dirs) IN (1, 2) THEN dirs[len(dirs)] END AS category,
+       count(*) AS n, count(amount) AS priced, min(amount) AS min_amount, max(amount) AS max_amount,
+       avg(CAST(amount AS DOUBLE)) AS mean_amount, percentile_disc(0.5) WITHIN GROUP (ORDER BY amount) AS median_amount
+FROM q GROUP BY ALL
+"""

@@ -157,3 +157,34 @@ def replicate_missing_state(spark: SparkSession, root: str, replica: DataFrame |
         rows = read_table(spark, root, table).join(missing, ["source", "run_id"], "left_semi")
         rows.write.mode("append").partitionBy("source", "run_id").parquet(f"{dest}/{kind}")
     return missing
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+LATEST_STATE_SQL = """
+SELECT kind, source, max(run_id) AS run_id FROM (
+  SELECT 'time' AS kind, source, run_id FROM time_marks UNION ALL
+  SELECT 'url', source, run_id FROM url_marks UNION ALL
+  SELECT 'week', source, run_id FROM week_marks UNION ALL
+  SELECT 'sweep', source, run_id FROM sweep_marks) GROUP BY ALL
+"""
+
+LIST_RUNS_SQL = """
+SELECT r.source, r.run_id, r.run_ts, r.status, r.size_kb,
+       (SELECT count(*) FROM feed_listings f WHERE f.source = r.source AND f.run_id = r.run_id) AS rows
+FROM run_log r
+"""
+
+READ_FEED_SQL = r"""
+SELECT f.source, f.run_id, r.run_ts, TRY_CAST(NULLIF(regexp_extract(f.link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id,
+       f.id, f.link, f.title, f.updated
+FROM feed_listings f JOIN run_log r ON r.source = f.source AND r.run_id = f.run_id
+WHERE r.status IN ('committed', 'staged')
+"""
+
+RETENTION_PLAN_SQL = f"""
+WITH cur AS (SELECT source, max(run_ts) AS cur_ts FROM run_log WHERE status = 'committed' GROUP BY source),
+c AS (SELECT r.* FROM run_log r JOIN cur USING (source)
+      WHERE r.status = 'committed' AND r.run_ts <= cur.cur_ts - INTERVAL {RETENTION_DAYS} DAY)
+SELECT source, arg_min(run_id, run_ts) AS first_run_id, arg_max(run_id, run_ts) AS last_run_id, sum(size_kb) AS total_kb
+FROM c GROUP BY source HAVING sum(size_kb) > {DEFAULT_CAPACITY_KB // 100}
+"""

@@ -143,3 +143,29 @@ def purge_dead(spark: SparkSession, root: str, out_root: str | None = None) -> D
     out_root = out_root or new_job_dir(spark, "purge_dead")
     _write_catalog(spark, root, keys, out_root)
     return spark.read.parquet(f"{out_root}/catalog_index").select("shard", "index_name", "id", "score")
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+INDEXED_LINKS_SQL = """
+SELECT i.shard, i.id, r.link FROM catalog_index i JOIN catalog_records r ON r.shard = i.shard AND r.id = i.id
+WHERE i.index_name = 'score'
+"""
+
+UNION_SHARDS_SQL = """
+SELECT shard, coalesce(r.records, 0) AS records, coalesce(i.index_entries, 0) AS index_entries
+FROM (SELECT shard, count(*) AS records FROM catalog_records GROUP BY shard) r
+FULL OUTER JOIN (SELECT shard, count(*) AS index_entries FROM catalog_index GROUP BY shard) i USING (shard)
+WHERE shard BETWEEN 0 AND 10
+"""
+
+_CYCLIC_SQL = """
+WITH k AS (""" + INDEXED_LINKS_SQL + """),
+cur AS (SELECT shard AS cs, id AS ci FROM sweep_marks ORDER BY run_id DESC LIMIT 1),
+o AS (SELECT k.*, row_number() OVER (ORDER BY (cur.cs IS NOT NULL AND (k.shard < cur.cs OR (k.shard = cur.cs AND k.id <= cur.ci))),
+                                     k.shard, k.id) AS pos
+      FROM k LEFT JOIN cur ON TRUE)
+"""
+
+SWEEP_BATCH_SQL = _CYCLIC_SQL + "SELECT CAST(pos AS INTEGER) AS seq, shard, id, link FROM o WHERE pos <= 100"
+
+FULL_SWEEP_CYCLE_SQL = _CYCLIC_SQL + "SELECT shard, id, CAST((pos - 1) // 100 + 1 AS INTEGER) AS batch FROM o"
