@@ -173,3 +173,17 @@ def test_geocode_blocks_and_ties(spark):
     assert got["Axxxxxxxxx"] == ("Astoria", 9, 3.0)
     assert got["Zed"] == (None, None, None)
     assert got[""] == (None, None, None) and got[None] == (None, None, None)
+
+
+def test_watermark_filter_mode_and_monotonic_state(spark):
+    rows = _detail_rows(spark, [("c", 1, 9, h(9), "x"), ("c", 2, 10, h(13), "x")])
+    state = spark.createDataFrame([("metro_ny", T0, "c", h(10))], "source string, run_ts timestamp, scope string, watermark timestamp")
+    assert L.take_until_watermark(rows, state).count() == 0
+    assert [r.seq for r in L.take_until_watermark(rows, state, mode="filter").collect()] == [2]
+    marks = spark.createDataFrame([("metro_ny", "2024-04-09T00-00-00", "c", h(10))],
+                                  "source string, run_id string, scope string, watermark timestamp")
+    more = _detail_rows(spark, [("c", 1, 9, h(9), "x"), ("e", 1, 11, h(14), "x")])
+    plain = {r.scope: r.watermark for r in I.time_state_fold(spark, {"time_marks": marks}, more).collect() if r.kind == "saved"}
+    kept = {r.scope: r.watermark for r in I.time_state_fold(spark, {"time_marks": marks}, more, monotonic=True).collect()
+            if r.kind == "saved"}
+    assert plain["c"] == h(9) and kept["c"] == h(10)

@@ -108,13 +108,17 @@ def watermark_stop(watermark_col: str = "watermark"):
     )
 
 
-def take_until_watermark(rows: DataFrame, state: DataFrame) -> DataFrame:
+def take_until_watermark(rows: DataFrame, state: DataFrame, mode: str = "prefix") -> DataFrame:
     """Per scope and run, the rows before the first dateless, missing or too-old detail.
 
     ``state`` holds (source, run_ts, scope, watermark); a missing scope or a
     NULL watermark means no saved time.  Equal times pass (at-least-once).
+    With ``mode="filter"`` every row that is not itself stopping is kept, for
+    inputs whose order says nothing about time.
     """
     with_wm = rows.join(state.select(*SCOPE, "watermark"), SCOPE, "left")
+    if mode == "filter":
+        return with_wm.where(~watermark_stop())
     return stops_before(with_wm, watermark_stop())
 
 

@@ -66,13 +66,15 @@ def scope_summaries(rows: DataFrame) -> DataFrame:
     return firsts.drop("_upto").join(thresholds, L.SCOPE, "left")
 
 
-def _fold_time_state(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_time_state(pdf: pd.DataFrame, monotonic: bool = False) -> pd.DataFrame:
     """Replay per-scope saved times over one source's runs in time order.
 
     'mark' rows are saved versions from the state table; 'run' rows carry a
     scope's head (in ``watermark``) and threshold (in ``threshold``).  Emits
     'used' rows (the saved time each run's scope was cut with) and 'saved'
-    rows (the full state version a gated run writes).
+    rows (the full state version a gated run writes).  The saved time is the
+    first detail's, so it can move backwards; ``monotonic`` keeps the later of
+    the old and new times instead.
     """
     source = pdf["source"].iloc[0]
     versions: dict[str, dict] = {}
@@ -92,7 +94,8 @@ def _fold_time_state(pdf: pd.DataFrame) -> pd.DataFrame:
         if gate:
             for r in g.itertuples():
                 if not pd.isna(r.watermark):
-                    state[r.scope] = r.watermark
+                    old = state.get(r.scope)
+                    state[r.scope] = max(old, r.watermark) if monotonic and old is not None else r.watermark
                 elif r.scope not in state:
                     state[r.scope] = None
             versions[rid] = state
@@ -100,7 +103,7 @@ def _fold_time_state(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["source", "run_ts", "run_id", "scope", "watermark", "kind"])
 
 
-def time_state_fold(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def time_state_fold(spark: SparkSession, root: str, rows: DataFrame, monotonic: bool = False) -> DataFrame:
     """Per-run 'used' and 'saved' time-state rows of the classified ingest."""
     summary = scope_summaries(rows).select(
         "source", "run_ts", run_id(F.col("run_ts")).alias("run_id"), "scope",
@@ -110,7 +113,9 @@ def time_state_fold(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
         "source", F.lit(None).cast("timestamp").alias("run_ts"), "run_id", "scope", "watermark",
         F.lit(None).cast("timestamp").alias("threshold"), F.lit("mark").alias("kind"),
     )
-    return summary.unionByName(marks).groupBy("source").applyInPandas(_fold_time_state, TIME_FOLD_SCHEMA)
+    return summary.unionByName(marks).groupBy("source").applyInPandas(
+        lambda pdf: _fold_time_state(pdf, monotonic), TIME_FOLD_SCHEMA
+    )
 
 
 def classified_ingest(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -178,10 +178,20 @@ def filter_categories(spark: SparkSession, root: str) -> DataFrame:
     return e.where(F.col("subcategory_key").isin(*HOUSING_CATEGORIES)).select("capture_id", "pos", "subcategory_key")
 
 
-def detect_dead_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Usable sweep pages showing a removed posting or a 404 error paragraph."""
+def detect_dead_pages(spark: SparkSession, root: str, dead_statuses: tuple[int, ...] = ()) -> DataFrame:
+    """Usable sweep pages showing a removed posting or a 404 error paragraph.
+
+    A failed fetch is not dead by default; ``dead_statuses`` (for example 404
+    and 410) also counts captures with those HTTP statuses as dead.
+    """
     s = X.sweep_pages(usable_captures(spark, root, ["sweep"]))
-    return s.where("dead").select("capture_id", "run_ts", "request_url", "url")
+    pages = s.where("dead").select("capture_id", "run_ts", "request_url", "url")
+    if dead_statuses:
+        gone = read_table(spark, root, "captures").where(
+            (F.col("kind") == "sweep") & F.col("status").isin(*dead_statuses)
+        ).select("capture_id", "run_ts", "request_url", "url")
+        pages = pages.unionByName(gone).dropDuplicates(["capture_id"])
+    return pages
 
 
 def parse_listing_times(spark: SparkSession, root: str) -> DataFrame:
