@@ -187,3 +187,20 @@ def test_watermark_filter_mode_and_monotonic_state(spark):
     kept = {r.scope: r.watermark for r in I.time_state_fold(spark, {"time_marks": marks}, more, monotonic=True).collect()
             if r.kind == "saved"}
     assert plain["c"] == h(9) and kept["c"] == h(10)
+
+
+def test_near_duplicate_groups(spark):
+    from tidemark.operators.dedupe import connected_groups, link_keys
+
+    # Made-up listing texts for the test: an exact copy, a lightly edited repost and an unrelated one.
+    base = "sunny two bedroom near the park with laundry in the building and a roof deck"
+    rows = [
+        ("a|1", base), ("b|2", base.upper() + "!!"),
+        ("a|3", base.replace("roof deck", "roof garden")),
+        ("c|4", "quiet studio by the river, cats welcome, utilities included every month"),
+        ("c|5", ""),
+    ]
+    nodes = spark.createDataFrame(rows, "node string, desc string")
+    groups = {r.node: r.group for r in connected_groups(link_keys(nodes)).collect()}
+    assert groups["a|1"] == groups["b|2"] == "a|1"
+    assert groups["c|4"] == "c|4" and "c|5" not in groups

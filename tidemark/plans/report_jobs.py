@@ -137,3 +137,21 @@ SELECT site, CASE WHEN len(dirs) = 2 THEN dirs[1] END AS area, CASE WHEN len(dir
        avg(CAST(amount AS DOUBLE)) AS mean_amount, percentile_disc(0.5) WITHIN GROUP (ORDER BY amount) AS median_amount
 FROM q GROUP BY ALL
 """
+
+
+def near_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings grouped with their reposts and copies across ids and sources (groups of two or more).
+
+    A listing is a distinct (source, link); ``group_id`` is the smallest
+    member's "source|link" key and ``group_size`` counts distinct listings.
+    """
+    from tidemark.operators.dedupe import connected_groups, link_keys
+
+    feed = read_table(spark, root, "feed_listings")
+    nodes = feed.groupBy("source", "link").agg(F.max_by("desc", "run_id").alias("desc"), F.max_by("title", "run_id").alias("title"))
+    nodes = nodes.withColumn("node", F.concat_ws("|", "source", "link"))
+    groups = connected_groups(link_keys(nodes))
+    sized = groups.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("group")))
+    out = nodes.join(sized.where(F.col("group_size") > 1), "node")
+    return out.select(F.col("group").alias("group_id"), "group_size", "source", "link",
+                      post_id(F.col("link")).alias("post_id"), "title")
