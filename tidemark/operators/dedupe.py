@@ -25,21 +25,23 @@ def normalized_text(text: Column) -> Column:
 
 
 def link_keys(listings: DataFrame) -> DataFrame:
-    """(node, key) edges: each listing node to its text fingerprint and LSH band keys."""
-    norm = normalized_text(F.col("desc"))
-    words = F.split(F.col("norm"), " ")
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
-        lambda i: F.concat_ws(" ", F.slice(words, i, 3)),
-    )
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(HASHES - 1)),
-        lambda s: F.array_min(F.transform(shingles, lambda x: F.xxhash64(s, x))),
-    )
-    base = listings.select("node", norm.alias("norm")).where(F.length("norm") > 0).distinct()
+    """(node, key) edges: each listing node to its text fingerprint and LSH band keys.
+
+    Words, shingles and the signature are materialised one column at a time so
+    that each higher-order function reads a column rather than re-evaluating
+    the expression that built it for every element.
+    """
+    base = listings.select("node", normalized_text(F.col("desc")).alias("norm")).where(F.length("norm") > 0).distinct()
     prints = base.select("node", F.concat(F.lit("t:"), F.sha2("norm", 256)).alias("key"))
-    sig = base.where(F.size(F.split("norm", " ")) >= 3).select(
-        "node", signature.alias("sig")
+    words = base.select("node", F.split("norm", " ").alias("words")).where(F.size("words") >= 3)
+    shingles = words.select(
+        "node",
+        F.transform(F.sequence(F.lit(1), F.size("words") - 2), lambda i: F.concat_ws(" ", F.slice("words", i, 3))).alias("sh"),
+    )
+    sig = shingles.select(
+        "node",
+        F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)),
+                    lambda s: F.array_min(F.transform("sh", lambda x: F.xxhash64(s, x)))).alias("sig"),
     )
     bands = sig.select(
         "node",
@@ -49,7 +51,7 @@ def link_keys(listings: DataFrame) -> DataFrame:
                                F.xxhash64(F.slice("sig", b * BAND_ROWS + 1, BAND_ROWS)).cast("string")),
         )).alias("key"),
     )
-    return prints.unionByName(bands).distinct()
+    return prints.unionByName(bands).distinct().checkpoint()
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
