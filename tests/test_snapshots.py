@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_expected_sql(spark, sf001, name, sql):
     assert_same(getattr(sj, name)(spark, sf001), duck(sf001), sql)
 
 

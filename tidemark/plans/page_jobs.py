@@ -39,7 +39,7 @@ def owner_index(spark: SparkSession, root: str) -> DataFrame:
     return pages.withColumn("kept", F.col("links"))
 
 
-def classified_detail_rows(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
+def classified_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     return X.classified_details(usable_captures(spark, root, ["detail"], CLASSIFIED_SOURCES))
 
 
@@ -290,7 +290,7 @@ def page_heads(spark: SparkSession, root: str) -> DataFrame:
     return L.page_heads(L.take_until_seen(rows, _owner_seen(spark, root, rows)))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+# Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
 _OUTCOME_SQL = "CASE WHEN status BETWEEN 200 AND 299 AND html IS NOT NULL THEN 'usable' WHEN status = 403 THEN 'blocked' ELSE 'failed' END"
 
 CLASSIFY_RESPONSES_SQL = f"""

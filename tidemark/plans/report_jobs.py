@@ -104,7 +104,7 @@ def scope_freshness(spark: SparkSession, root: str) -> DataFrame:
     return both.select("source", "scope", "last_watermark", "last_capture", lag.alias("lag_s"))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+# Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
 LISTING_LIFECYCLE_SQL = r"""
 WITH f AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings)
 SELECT f.source, f.post_id, min(r.run_ts) AS first_run_ts, max(r.run_ts) AS last_run_ts,

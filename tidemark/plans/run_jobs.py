@@ -159,7 +159,7 @@ def replicate_missing_state(spark: SparkSession, root: str, replica: DataFrame |
     return missing
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+# Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
 LATEST_STATE_SQL = """
 SELECT kind, source, max(run_id) AS run_id FROM (
   SELECT 'time' AS kind, source, run_id FROM time_marks UNION ALL

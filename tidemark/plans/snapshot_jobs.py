@@ -85,7 +85,7 @@ def daily_listing_flow(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+# Expected-result SQL (DuckDB dialect, tables as views) stating what the jobs above return.
 _RUNS_SQL = r"""
 WITH fr AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings),
 wr AS (SELECT r.* FROM run_log r WHERE EXISTS (SELECT 1 FROM feed_listings f WHERE f.source = r.source AND f.run_id = r.run_id)),

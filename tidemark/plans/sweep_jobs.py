@@ -145,7 +145,7 @@ def purge_dead(spark: SparkSession, root: str, out_root: str | None = None) -> D
     return spark.read.parquet(f"{out_root}/catalog_index").select("shard", "index_name", "id", "score")
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
+# Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
 INDEXED_LINKS_SQL = """
 SELECT i.shard, i.id, r.link FROM catalog_index i JOIN catalog_records r ON r.shard = i.shard AND r.id = i.id
 WHERE i.index_name = 'score'
