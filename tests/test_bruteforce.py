@@ -56,3 +56,47 @@ def test_sequence_links_matches_loop(spark, sf001):
     got = {(r.source, r.scope, r.seq, r.url)
            for r in page_jobs.sequence_links(spark, sf001).where("source != 'owner_direct'").collect()}
     assert got == want
+
+
+def test_classified_ingest_matches_replay(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import ingest_jobs
+
+    rows = ingest_jobs.classified_rows(spark, sf001).select(
+        "source", F.date_format("run_ts", "yyyy-MM-dd'T'HH-mm-ss").alias("run_id"), "scope", "seq", "link",
+        "capture_id", "updated", "desc").collect()
+    marks = duckdb.connect().execute(
+        f"SELECT source, run_id, scope, watermark AT TIME ZONE 'UTC' FROM read_parquet('{sf001}/time_marks.parquet')").fetchall()
+    versions = {}
+    for source, rid, scope, wm in marks:
+        versions.setdefault(source, {}).setdefault(rid, {})[scope] = wm
+    runs = {}
+    for r in rows:
+        runs.setdefault((r.source, r.run_id), {}).setdefault(r.scope, []).append(r)
+    emitted, saved = set(), set()
+    for (source, rid) in sorted(runs, key=lambda k: k[1]):
+        mine = versions.setdefault(source, {})
+        older = [v for v in mine if v < rid]
+        state = dict(mine[max(older)]) if older else {}
+        out = []
+        for scope, items in runs[(source, rid)].items():
+            wm = state.get(scope)
+            for r in sorted(items, key=lambda r: r.seq):
+                if r.capture_id is None or r.updated is None or (wm is not None and r.updated < wm):
+                    break
+                if r.desc:
+                    out.append((source, rid, r.link))
+        if out:
+            emitted.update(out)
+            for scope, items in runs[(source, rid)].items():
+                head = min(items, key=lambda r: r.seq).updated
+                if head is not None:
+                    state[scope] = head
+                else:
+                    state.setdefault(scope, None)
+            mine[rid] = state
+            saved.update((source, rid, s, w) for s, w in state.items())
+    got_rows, got_state = ingest_jobs.classified_ingest(spark, sf001)
+    assert {(r.source, r.run_id, r.link) for r in got_rows.collect()} == emitted
+    assert {(r.source, r.run_id, r.scope, r.watermark) for r in got_state.collect()} == saved
