@@ -100,3 +100,44 @@ def test_classified_ingest_matches_replay(spark, sf001):
     got_rows, got_state = ingest_jobs.classified_ingest(spark, sf001)
     assert {(r.source, r.run_id, r.link) for r in got_rows.collect()} == emitted
     assert {(r.source, r.run_id, r.scope, r.watermark) for r in got_state.collect()} == saved
+
+
+def test_owner_ingest_matches_replay(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import ingest_jobs
+
+    rows = ingest_jobs.owner_rows(spark, sf001).select(
+        "source", F.date_format("run_ts", "yyyy-MM-dd'T'HH-mm-ss").alias("run_id"), "seq", "page_no", "pos", "url",
+        "capture_id", "desc").collect()
+    marks = duckdb.connect().execute(
+        f"SELECT source, run_id, rank, url FROM read_parquet('{sf001}/url_marks.parquet') ORDER BY rank").fetchall()
+    versions = {}
+    for source, rid, _, url in marks:
+        versions.setdefault(source, {}).setdefault(rid, []).append(url)
+    runs = {}
+    for r in rows:
+        runs.setdefault((r.source, r.run_id), []).append(r)
+    emitted, saved = set(), set()
+    for source, rid in sorted(runs, key=lambda k: k[1]):
+        mine = versions.setdefault(source, {})
+        older = [v for v in mine if v < rid]
+        seen = mine[max(older)] if older else []
+        kept = []
+        for r in sorted(runs[(source, rid)], key=lambda r: r.seq):
+            if r.url in seen:
+                break
+            kept.append(r)
+        out = [(source, rid, r.seq) for r in kept if r.capture_id is not None and r.desc]
+        if out:
+            emitted.update(out)
+            heads = {}
+            for r in kept:
+                if r.page_no not in heads or r.pos < heads[r.page_no][0]:
+                    heads[r.page_no] = (r.pos, r.url)
+            new = [heads[p][1] for p in sorted(heads)] + list(seen)
+            mine[rid] = new[:10]
+            saved.update((source, rid, i + 1, u) for i, u in enumerate(new[:10]))
+    got_rows, got_state = ingest_jobs.owner_ingest(spark, sf001)
+    assert {(r.source, r.run_id, r.seq) for r in got_rows.collect()} == emitted
+    assert {(r.source, r.run_id, r.rank, r.url) for r in got_state.collect()} == saved
