@@ -141,3 +141,47 @@ def test_owner_ingest_matches_replay(spark, sf001):
     got_rows, got_state = ingest_jobs.owner_ingest(spark, sf001)
     assert {(r.source, r.run_id, r.seq) for r in got_rows.collect()} == emitted
     assert {(r.source, r.run_id, r.rank, r.url) for r in got_state.collect()} == saved
+
+
+def test_newsletter_ingest_matches_replay(spark, sf001):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import newsletter_jobs as N
+
+    rows = N.normalized_newsletter(spark, sf001).select(
+        "source", "run_ts", F.date_format("run_ts", "yyyy-MM-dd'T'HH-mm-ss").alias("run_id"), "page_url",
+        "capture_id", "pos", "desc").collect()
+    marks = duckdb.connect().execute(f"SELECT source, run_id, week FROM read_parquet('{sf001}/week_marks.parquet')").fetchall()
+    versions = {}
+    for source, rid, week in marks:
+        versions.setdefault(source, {}).setdefault(rid, set()).add(week)
+
+    def recent(run_ts):
+        local = run_ts.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("America/New_York")) - dt.timedelta(hours=9)
+        d = local.date()
+        w0 = d - dt.timedelta(days=(d.weekday() - 2) % 7)
+        return {w0 - dt.timedelta(days=7 * k) for k in range(4)}
+
+    runs = {}
+    for r in rows:
+        runs.setdefault((r.source, r.run_id, r.run_ts), []).append(r)
+    emitted, saved = set(), set()
+    for source, rid, run_ts in sorted(runs, key=lambda k: k[1]):
+        mine = versions.setdefault(source, {})
+        older = [v for v in mine if v < rid]
+        pending = recent(run_ts) - (mine[max(older)] if older else set())
+        out = set()
+        for r in runs[(source, rid, run_ts)]:
+            week = dt.date.fromisoformat(r.page_url.split("/newsletter/")[1][:10])
+            if week in pending and r.desc:
+                out.add((source, rid, r.capture_id, r.pos))
+        if out:
+            emitted |= out
+            mine[rid] = recent(run_ts)
+            saved |= {(source, rid, w) for w in mine[rid]}
+    got_rows, got_saved = N.newsletter_ingest_rows(spark, sf001)
+    assert {(r.source, r.run_id, r.capture_id, r.pos) for r in got_rows.collect()} == emitted
+    assert {(r.source, r.run_id, r.week) for r in got_saved.collect()} == saved
