@@ -185,3 +185,33 @@ def test_newsletter_ingest_matches_replay(spark, sf001):
     got_rows, got_saved = N.newsletter_ingest_rows(spark, sf001)
     assert {(r.source, r.run_id, r.capture_id, r.pos) for r in got_rows.collect()} == emitted
     assert {(r.source, r.run_id, r.week) for r in got_saved.collect()} == saved
+
+
+def test_dead_sweep_matches_replay(spark, sf001):
+    from tidemark.functions import html as HT
+    from tidemark.plans import sweep_jobs
+
+    con = duckdb.connect()
+    keys = sorted(con.execute(f"""
+        SELECT i.shard, i.id, r.link FROM read_parquet('{sf001}/catalog_index.parquet') i
+        JOIN read_parquet('{sf001}/catalog_records.parquet') r ON r.shard = i.shard AND r.id = i.id
+        WHERE i.index_name = 'score'""").fetchall())
+    cursor = con.execute(f"SELECT shard, id FROM read_parquet('{sf001}/sweep_marks.parquet') ORDER BY run_id DESC LIMIT 1").fetchone()
+    pages = con.execute(f"""SELECT DISTINCT strftime(run_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M-%S'), request_url, status, html
+                            FROM read_parquet('{sf001}/captures.parquet') WHERE kind = 'sweep'""").fetchall()
+    runs = sorted({p[0] for p in pages})
+    dead = {(rid, url) for rid, url, status, html in pages if 200 <= status <= 299 and html is not None and HT.dead_page(html)}
+    cur = (cursor[0], cursor[1]) if cursor and cursor[0] is not None else None
+    purged, want = set(), set()
+    for rid in runs:
+        live = [k for k in keys if (k[0], k[1]) not in purged]
+        after = [k for k in live if cur is None or (k[0], k[1]) > cur]
+        before = [k for k in live if cur is not None and (k[0], k[1]) <= cur]
+        batch = (after + before)[:100]
+        cur = (batch[-1][0], batch[-1][1]) if len(batch) == 100 else None
+        for shard, key, link in batch:
+            if (rid, link) in dead:
+                purged.add((shard, key))
+                want.add((rid, shard, key, link))
+    got = {(r.run_id, r.shard, r.id, r.link) for r in sweep_jobs.dead_listing_sweep(spark, sf001).collect()}
+    assert got == want
