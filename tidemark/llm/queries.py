@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, quality_model, quality_rules, token_counts
+from tidemark.llm import near_duplicates, packing, quality_model, quality_rules, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -38,3 +38,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").where(~held_out)
     scored = quality_model.score_quality(read(spark, folder, "documents"), labels)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and the one document that each group keeps."""
+    return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
