@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_duplicates, packing, quality_model, quality_rules, token_counts
+from tidemark.llm import line_duplicates, near_duplicates, packing, quality_model, quality_rules, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -43,3 +43,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and the one document that each group keeps."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many lines it lost."""
+    return line_duplicates.remove_duplicate_lines(read(spark, folder, "documents"))
