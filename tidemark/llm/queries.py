@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_duplicates, near_duplicates, packing, quality_model, quality_rules, token_counts
+from tidemark.llm import line_duplicates, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -48,3 +48,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has, and how many lines it lost."""
     return line_duplicates.remove_duplicate_lines(read(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth id."""
+    return nearest.nearest_neighbours(read(spark, folder, "embeddings"))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dialogue from the side of each of its participants, with the spans to learn."""
+    return perspectives.rotate_perspectives(read(spark, folder, "conversations"))
