@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_duplicates, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, token_counts
+from tidemark.llm import line_duplicates, main_text, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -58,3 +58,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every dialogue from the side of each of its participants, with the spans to learn."""
     return perspectives.rotate_perspectives(read(spark, folder, "conversations"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text.extract_main_text(read(spark, folder, "pages"))
