@@ -85,7 +85,7 @@ def apply_quality_rules(
     min_line_documents: int = 20,
     min_left_share: float = 0.3,
 ) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_common_words, kept).
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_common_words, kept, document_key).
 
     ``source`` is a document's host.  A normalised line (lower-case ASCII, single spaces) is common
     if more than ``max_host_share`` of the host's different texts have it, and at least
@@ -93,13 +93,14 @@ def apply_quality_rules(
     that has them.  A document is kept if it passes the word rules and at least ``min_left_share``
     of its words are left.  Null and empty texts have no words and fail.  Documents without a host
     form one host of their own.  Repeated rows get a row each; other columns are ignored.
+    ``document_key`` is ``xxhash64(doc_id, text)``, to find the document again.
     """
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
         found = list(zip(*map(measures, utf8(batch.column("text"))))) or [[]] * len(MEASURES)
-        return {name: batch.column(name) for name in ("row", "doc_id", "host")} | dict(zip(MEASURES, found))
+        return {name: batch.column(name) for name in ("row", "doc_id", "document_key", "host")} | dict(zip(MEASURES, found))
 
-    named = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("source", F.lit("")).alias("host"), "text")
-    schema = "row long, doc_id long, host string, " + ", ".join(f"{k} {v}" for k, v in MEASURES.items())
+    named = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("document_key"), F.coalesce("source", F.lit("")).alias("host"), "text")
+    schema = "row long, doc_id long, document_key long, host string, " + ", ".join(f"{k} {v}" for k, v in MEASURES.items())
     measured = stored(map_arrow(named, rows, schema), "quality_rules")
     taken_out = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
                  .select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
@@ -111,4 +112,4 @@ def apply_quality_rules(
     return (measured.drop("lines", "line_words").join(taken_out, "row", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                     common.alias("n_common_words"),
-                    (~failed & (F.col("n_words") - common >= F.col("n_words") * min_left_share)).alias("kept")))
+                    (~failed & (F.col("n_words") - common >= F.col("n_words") * min_left_share)).alias("kept"), "document_key"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_duplicates, main_text, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, token_counts
+from tidemark.llm import line_duplicates, main_text, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, sentence_pieces, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -63,3 +63,9 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def sentence_piece_documents(spark: SparkSession, folder: str, tokenizers: str = TOKENIZERS) -> DataFrame:
+    """The SentencePiece ids of every document, and the text decoded from them."""
+    model_file = f"{tokenizers}/piece_bpe_32k.model"
+    return sentence_pieces.decode_documents(sentence_pieces.encode_documents(read(spark, folder, "documents"), model_file), model_file)
