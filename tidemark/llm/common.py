@@ -13,7 +13,7 @@ from tidemark import session
 
 # Texts can be long: small Arrow batches keep a Python worker's memory bounded.
 BATCH_ROWS = 500
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 3_000_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import cache
+from itertools import accumulate, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import small_batches, stored, utf8
 
-# Distinct words whose ids a worker remembers before it starts afresh (about 80 MB).
-KEPT_WORDS = 400_000
+# Distinct words whose ids a worker keeps from batch to batch (about 60 MB), and words encoded at once.
+KEPT_WORDS = 300_000
+ENCODED_WORDS = 1_000
 
 # Pieces ranked together: ranks within a length are counted in buckets of about this many rows.
 BUCKET_ROWS = 2_000
@@ -41,25 +43,36 @@ class WordIds:
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each whole text; its words are encoded independently, white space has no ids."""
         words = [text.split() for text in texts]
+        new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(words))))
+        for at in range(0, len(new), ENCODED_WORDS):
+            self.encode(new[at : at + ENCODED_WORDS])
+        yield from (b"".join(map(self.ids.__getitem__, x)) for x in words)
         if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-        new = list(set().union(*words) - self.ids.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch([x.decode() for x in new], add_special_tokens=False)):
-            self.ids[word] = np.array(encoded.ids, "<u4").tobytes()
-        return (b"".join(map(self.ids.__getitem__, x)) for x in words)
+            self.ids = {x: self.ids[x] for x in set().union(*words)}
+
+    def encode(self, new: list[bytes]) -> None:
+        """Encode words in one call, and cut the ids where each word starts."""
+        plain = [x.decode() for x in new]
+        encoded = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        starts = list(accumulate((len(x) + 1 for x in plain), initial=0))
+        cuts = 4 * np.searchsorted([start for start, _ in encoded.offsets], starts)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        self.ids.update((x, ids[a:b]) for x, a, b in zip(new, cuts.tolist(), cuts[1:].tolist()))
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One for each worker, which keeps it for its next tasks."""
+    return WordIds(tokenizer_file)
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Every document's ids, closed by ``end_id`` and cut into pieces of at most ``capacity`` ids."""
-    word_ids: list[WordIds] = []
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not word_ids:
-            word_ids.append(WordIds(tokenizer_file))
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), word_ids[0].of(utf8(batch.column("text")))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), word_ids(tokenizer_file).of(utf8(batch.column("text")))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

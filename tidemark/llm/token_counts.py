@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.common import map_arrow, utf8
 
-# Distinct pre-tokens a worker remembers before it starts afresh (about 60 MB).
-KEPT_PRETOKENS = 400_000
+# Distinct pre-tokens whose pieces a worker keeps from batch to batch (about 30 MB).
+KEPT_PRETOKENS = 200_000
 
 SPACED = re.compile(rb" +[^ ]*")
 
@@ -33,15 +34,23 @@ class PieceCounts:
     def of(self, texts: list[bytes]) -> list[int]:
         """Tokens of each whole text."""
         frequencies = [Counter(pretokens(text)) for text in texts]
-        if len(self.pieces) > KEPT_PRETOKENS:
-            self.pieces.clear()
-        new = list(set().union(*frequencies) - self.pieces.keys())
+        needed = set().union(*frequencies)
+        new = list(needed - self.pieces.keys())
         # The model itself puts a space before whatever it encodes.
         encoded = self.model.encode([x.removeprefix(b" ").decode() for x in new], num_threads=1)
         for pretoken, ids in zip(new, encoded):
             # A pre-token that opens a line has no such space, which then was a piece of its own.
             self.pieces[pretoken] = max(len(ids), 1) - pretoken.startswith(b"\n")
-        return [sum(n * self.pieces[x] for x, n in frequency.items()) for frequency in frequencies]
+        counts = [sum(n * self.pieces[x] for x, n in frequency.items()) for frequency in frequencies]
+        if len(self.pieces) > KEPT_PRETOKENS:
+            self.pieces = {x: self.pieces[x] for x in needed}
+        return counts
+
+
+@cache
+def piece_counts(model_file: str) -> PieceCounts:
+    """One for each worker, which keeps it for its next tasks."""
+    return PieceCounts(model_file)
 
 
 def pretokens(text: bytes) -> list[bytes]:
@@ -65,13 +74,9 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
     padding tokens are counted.  A null text counts as empty: 0 bytes and 0 tokens.  Repeated
     rows and null ids give a row each; other columns are ignored.
     """
-    counts: list[PieceCounts] = []
-
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        if not counts:
-            counts.append(PieceCounts(model_file))
         texts = utf8(batch.column("text"))
-        tokens = counts[0].of(texts)
+        tokens = piece_counts(model_file).of(texts)
         return {"doc_id": batch.column("doc_id"), "n_bytes": [len(x) for x in texts], "n_tokens": tokens,
                 "over_limit": [n > limit for n in tokens]}
 
