@@ -189,18 +189,21 @@ def test_watermark_filter_mode_and_monotonic_state(spark):
     assert plain["c"] == h(9) and kept["c"] == h(10)
 
 
-def test_near_duplicate_groups(spark):
-    from tidemark.operators.dedupe import connected_groups, link_keys
+def test_near_duplicates_link_chains_and_keep_unlike_texts_apart(spark):
+    from tidemark.operators.dedupe import near_duplicate_groups
 
-    # Made-up listing texts for the test: an exact copy, a lightly edited repost and an unrelated one.
-    base = "sunny two bedroom near the park with laundry in the building and a roof deck"
-    rows = [
-        ("a|1", base), ("b|2", base.upper() + "!!"),
-        ("a|3", base.replace("roof deck", "roof garden")),
-        ("c|4", "quiet studio by the river, cats welcome, utilities included every month"),
-        ("c|5", ""),
-    ]
-    nodes = spark.createDataFrame(rows, "node string, desc string")
-    groups = {r.node: r.group for r in connected_groups(link_keys(nodes)).collect()}
-    assert groups["a|1"] == groups["b|2"] == "a|1"
-    assert groups["c|4"] == "c|4" and "c|5" not in groups
+    words = [f"w{i}" for i in range(130)]
+    # Each text of the chain shares most words with the next; its ends have nothing in common.
+    chain = [(f"c{i:02}", " ".join(words[3 * i : 3 * i + 40])) for i in range(30)]
+    unlike = [("x", " ".join(words[:9] + [f"x{i}" for i in range(30)])), ("empty", " ,. "), ("copy", "Two  words"), ("copy2", "two words!")]
+    rows = near_duplicate_groups(spark.createDataFrame(chain + unlike, "node string, desc string")).collect()
+    groups = {r.node: (r.group, r.group_size) for r in rows}
+    assert groups == {n: ("c00", 30) for n, _ in chain} | {"copy": ("copy", 2), "copy2": ("copy", 2)}
+
+
+def test_components_of_a_long_chain_are_one(spark):
+    from tidemark.operators.components import connected_components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (501, 501), (None, 7)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {i: 0 for i in range(301)} | {500: 500, 501: 500}

@@ -140,7 +140,7 @@ def parse_html(text: str | None) -> Element:
         try:
             builder.feed(text)
             builder.close()
-        except Exception:  # a body the parser rejects keeps what was read so far
+        except AssertionError:  # raised for malformed declarations; what was read so far is kept
             pass
     return builder.root
 

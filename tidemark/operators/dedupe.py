@@ -1,13 +1,9 @@
 """Near-duplicate listings: reposts and copies across ids and sources.
 
-Descriptions are normalised (lower case, letters and digits only, single
-spaces).  Identical normalised texts share a fingerprint; texts with at least
-three words also get a MinHash signature over word 3-shingles, computed with
-built-in hash functions, cut into LSH bands.  Listings sharing a fingerprint
-or any band key are linked, and groups are the connected components of those
-links, found by propagating the smallest listing key through the keys -- a few
-aggregations per round and no pairwise comparison, so one very common text
-costs one large group, not its square.
+Descriptions are normalised (lower case, letters and digits only, single spaces).  Each different
+text gets a MinHash signature over its five-word shingles, cut into bands.  Texts that share a band
+are candidates, a candidate pair is linked if the shingles overlap enough, and groups are the
+connected components of the links.
 """
 
 from __future__ import annotations
@@ -15,55 +11,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHES = 24
-BAND_ROWS = 4
-MAX_ROUNDS = 20
+from tidemark.operators.components import connected_components
 
+SHINGLE_WORDS = 5
+HASHES = 32
+BAND_ROWS = 2
+LEAST_OVERLAP = 0.75
 
-def normalized_text(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-
+# Texts of a band that are all compared with each other; in a larger one each is compared with one.
+SMALL_BAND = 16
 
-def link_keys(listings: DataFrame) -> DataFrame:
-    """(node, key) edges: each listing node to its text fingerprint and LSH band keys.
 
-    Words, shingles and the signature are materialised one column at a time so
-    that each higher-order function reads a column rather than re-evaluating
-    the expression that built it for every element.
-    """
-    base = listings.select("node", normalized_text(F.col("desc")).alias("norm")).where(F.length("norm") > 0).distinct()
-    prints = base.select("node", F.concat(F.lit("t:"), F.sha2("norm", 256)).alias("key"))
-    words = base.select("node", F.split("norm", " ").alias("words")).where(F.size("words") >= 3)
-    shingles = words.select(
-        "node",
-        F.transform(F.sequence(F.lit(1), F.size("words") - 2), lambda i: F.concat_ws(" ", F.slice("words", i, 3))).alias("sh"),
-    )
-    sig = shingles.select(
-        "node",
-        F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)),
-                    lambda s: F.array_min(F.transform("sh", lambda x: F.xxhash64(s, x)))).alias("sig"),
-    )
-    bands = sig.select(
-        "node",
-        F.explode(F.transform(
-            F.sequence(F.lit(0), F.lit(HASHES // BAND_ROWS - 1)),
-            lambda b: F.concat(F.lit("b"), b.cast("string"), F.lit(":"),
-                               F.xxhash64(F.slice("sig", b * BAND_ROWS + 1, BAND_ROWS)).cast("string")),
-        )).alias("key"),
-    )
-    return prints.unionByName(bands).distinct().checkpoint()
+def normalized_text(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
-    """(node, group) with group the smallest node reachable through shared keys."""
-    labels = edges.select("node").distinct().withColumn("group", F.col("node"))
-    for _ in range(MAX_ROUNDS):
-        by_key = edges.join(labels, "node").groupBy("key").agg(F.min("group").alias("g"))
-        best = edges.join(by_key, "key").groupBy("node").agg(F.min("g").alias("g"))
-        nxt = labels.join(best, "node", "left").select("node", F.least("group", F.coalesce("g", "group")).alias("group"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("group", "old"), "node").where(F.col("group") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """(norm, shingles) with the hashes of each text's shingles; a shorter text is one shingle."""
+    words = texts.select("norm", F.split("norm", " ").alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1)))
+    parts = words.select("norm", F.transform(starts, lambda i: F.concat_ws(" ", F.slice("words", i, SHINGLE_WORDS))).alias("parts"))
+    return parts.select("norm", F.array_distinct(F.transform("parts", lambda x: F.xxhash64(x))).alias("shingles"))
+
+
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """(a, b) of different texts that share a band of their signatures."""
+    signature = F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda s: F.array_min(F.transform("shingles", lambda x: F.xxhash64(s, x))))
+    signed = sets.select("norm", signature.alias("signature"))
+    band = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND_ROWS - 1)),
+                       lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
+    bands = signed.select("norm", F.explode(band).alias("band")).checkpoint()
+    sizes = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("norm").alias("first")).where("n > 1")
+    shared = bands.join(sizes, "band")
+    other = shared.where(F.col("n") <= SMALL_BAND).select("band", F.col("norm").alias("b"))
+    near = shared.join(other, "band").where(F.col("norm") < F.col("b")).select(F.col("norm").alias("a"), "b")
+    large = shared.where((F.col("n") > SMALL_BAND) & (F.col("norm") != F.col("first"))).select(F.col("first").alias("a"), F.col("norm").alias("b"))
+    return near.union(large).distinct()
+
+
+def near_duplicate_groups(listings: DataFrame) -> DataFrame:
+    """(node, group, group_size) of every (node, desc) that has a near duplicate; the smallest node names a group."""
+    texts = listings.select("node", normalized_text(F.col("desc")).alias("norm")).where(F.length("norm") > 0).distinct().checkpoint()
+    sets = shingle_sets(texts.select("norm").distinct()).checkpoint()
+    a, b = (sets.select(F.col("norm").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    overlap = both / (F.size("shingles_a") + F.size("shingles_b") - both)
+    links = candidate_pairs(sets).join(a, "a").join(b, "b").where(overlap >= LEAST_OVERLAP).select("a", "b")
+    joined = texts.join(connected_components(links).withColumnRenamed("node", "norm"), "norm", "left")
+    named = joined.select("node", F.coalesce("component", "norm").alias("text"))
+    groups = named.groupBy("text").agg(F.min("node").alias("group"), F.count("*").alias("group_size")).where("group_size > 1")
+    return named.join(groups, "text").select("node", "group", "group_size")

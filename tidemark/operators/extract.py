@@ -50,19 +50,6 @@ NEWSLETTER_ENTRY = T.StructType(
 NEWSLETTER_DOC = T.StructType([T.StructField("initialListings", T.ArrayType(NEWSLETTER_ENTRY))])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one partition per core.
-
-    Large inputs already scan as many more partitions than cores and pass
-    through untouched; a small input (a few files with one row group each)
-    would otherwise parse every page in a couple of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def map_pages(pages: DataFrame, fields: T.StructType, rule: Callable[[str | None, str | None], dict]) -> DataFrame:
     """Apply ``rule(html, page_url)`` to every page; keep the page keys and add the rule's fields.
 
@@ -73,7 +60,6 @@ def map_pages(pages: DataFrame, fields: T.StructType, rule: Callable[[str | None
     schema = T.StructType([pages.schema[c] for c in keys] + list(fields.fields))
     names = [f.name for f in fields.fields]
     src = pages.select(*keys, F.coalesce("url", "request_url").alias("_base"), "html")
-    src = spread(src)
 
     def run(batches):
         for pdf in batches:

@@ -20,7 +20,7 @@ cut is applied to the link rows in Spark.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import run_id
@@ -268,5 +268,13 @@ def ingest_owner_run(spark: SparkSession, root: str, out_root: str | None = None
 
 
 def advance_url_state(spark: SparkSession, root: str) -> DataFrame:
-    """Saved owner URL lists: each emitting run's page heads, then the old list, first ten."""
-    return owner_ingest(spark, root)[1]
+    """Saved owner URL lists: each emitting run's page heads, then the newest list saved before it, first ten."""
+    emitted = owner_ingest(spark, root)[0]
+    runs = emitted.select("source", "run_ts").distinct()
+    heads = P.page_heads(spark, root).join(runs, ["source", "run_ts"], "left_semi")
+    old = P.marks_before(runs, read_table(spark, root, "url_marks"))
+    both = heads.select("source", "run_ts", F.lit(0).alias("part"), F.col("page_no").alias("at"), "url").unionByName(
+        old.select("source", "run_ts", F.lit(1).alias("part"), F.col("rank").alias("at"), "url"))
+    order = Window.partitionBy("source", "run_ts").orderBy("part", "at")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAVED_URLS).select(
+        "source", run_id(F.col("run_ts")).alias("run_id"), "rank", "url")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedupe import near_duplicate_groups
 from tidemark.functions.text import post_id, price_amount
 from tidemark.functions.urls import listing_area, listing_category, listing_site
 from tidemark.sources.tables import CLASSIFIED_SOURCES, read_table
@@ -145,13 +146,6 @@ def near_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     A listing is a distinct (source, link); ``group_id`` is the smallest
     member's "source|link" key and ``group_size`` counts distinct listings.
     """
-    from tidemark.operators.dedupe import connected_groups, link_keys
-
-    feed = read_table(spark, root, "feed_listings")
-    nodes = feed.groupBy("source", "link").agg(F.max_by("desc", "run_id").alias("desc"), F.max_by("title", "run_id").alias("title"))
-    nodes = nodes.withColumn("node", F.concat_ws("|", "source", "link"))
-    groups = connected_groups(link_keys(nodes))
-    sized = groups.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("group")))
-    out = nodes.join(sized.where(F.col("group_size") > 1), "node")
+    out = nodes.join(near_duplicate_groups(nodes), "node")
     return out.select(F.col("group").alias("group_id"), "group_size", "source", "link",
                       post_id(F.col("link")).alias("post_id"), "title")

@@ -89,9 +89,9 @@ def archive_old_runs(spark: SparkSession, root: str, capacity_kb: int = DEFAULT_
                      out_root: str | None = None) -> DataFrame:
     """Pack each selected source's old runs into one compressed archive '<first>..<last>'.
 
-    The archive is written and its row count checked against the source rows
-    before a new inventory version marks the runs archived; readers go through
-    the inventory, so the original partitions are hidden only after that.
+    The archive is written and its row count checked against the source rows.
+    Only then follow a version of the listings without the archived runs and an
+    inventory that marks them archived.
     """
     run_log = read_table(spark, root, "run_log")
     plan = retention_plan_of(run_log, capacity_kb).withColumn(
@@ -99,14 +99,17 @@ def archive_old_runs(spark: SparkSession, root: str, capacity_kb: int = DEFAULT_
     )
     chosen = candidates(run_log).join(plan.select("source", "archive_name"), "source")
     out_root = out_root or new_job_dir(spark, "archive")
-    rows = read_table(spark, root, "feed_listings").join(chosen.select("source", "run_id", "archive_name"), ["source", "run_id"])
+    feed = read_table(spark, root, "feed_listings")
+    rows = feed.join(chosen.select("source", "run_id", "archive_name"), ["source", "run_id"])
     rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("source", "archive_name").parquet(
         f"{out_root}/archives"
     )
     expected = rows.count()
-    stored = spark.read.parquet(f"{out_root}/archives").count()
+    stored = spark.read.schema(rows.schema).parquet(f"{out_root}/archives").count()
     if stored != expected:
         raise RuntimeError(f"archive holds {stored} rows, expected {expected}; originals kept")
+    left = feed.join(chosen.select("source", "run_id"), ["source", "run_id"], "left_anti")
+    left.write.mode("errorifexists").partitionBy("source").parquet(f"{out_root}/listings")
     archived = chosen.select("source", "run_id", F.lit("archived").alias("new_status"))
     inventory = run_log.join(archived, ["source", "run_id"], "left").select(
         "source", "run_id", "run_ts", F.coalesce("new_status", "status").alias("status"), "size_kb"
@@ -131,13 +134,16 @@ def rolled_back_inventory(run_log: DataFrame, source: str | None = None) -> Data
 def rollback_run(spark: SparkSession, root: str, source: str | None = None, out_root: str | None = None) -> DataFrame:
     """Undo the staged run of a source (or of every source), else its current committed run.
 
-    Listing rows and state versions of the run stay on disk but are hidden:
-    readers join through the inventory, whose new version is written here.
+    Readers of listings join through the inventory, whose new version is written
+    here.  The saved state is written anew without the run's versions, so that
+    the next ingest starts from the state before it.
     """
     inventory = rolled_back_inventory(read_table(spark, root, "run_log"), source)
-    path = f"{out_root or new_job_dir(spark, 'rollback')}/runs"
-    inventory.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out_root = out_root or new_job_dir(spark, "rollback")
+    for kind, table in STATE_TABLES.items():
+        visible_state(spark, root, kind, inventory).write.mode("errorifexists").parquet(f"{out_root}/{table}.parquet")
+    inventory.write.mode("errorifexists").parquet(f"{out_root}/runs")
+    return spark.read.schema(inventory.schema).parquet(f"{out_root}/runs")
 
 
 def visible_state(spark: SparkSession, root: str, kind: str, inventory: DataFrame) -> DataFrame:

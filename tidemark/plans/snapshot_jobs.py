@@ -85,6 +85,19 @@ def daily_listing_flow(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Each UTC day's new listings: one row per day, source and listing that is new against its run's baseline.
+
+    A listing written by several runs of a day, or repeatedly, appears once, as the latest run has it.
+    """
+    run_log, feed = _inputs(spark, root)
+    pairs = snap.all_pairs(run_log, feed).where(F.col("baseline_run_id").isNotNull())
+    days = pairs.select("source", "current_run_id", F.to_date("current_run_ts").alias("day"))
+    new = snap.new_listings(feed, pairs).join(days, ["source", "current_run_id"])
+    latest = F.max(F.struct("current_run_id", "updated", "title", "price", "link")).alias("x")
+    return new.groupBy("day", "source", "post_id").agg(latest).select("day", "source", "post_id", "x.title", "x.price", "x.link", "x.updated")
+
+
 # Expected-result SQL (DuckDB dialect, tables as views) stating what the jobs above return.
 _RUNS_SQL = r"""
 WITH fr AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings),

@@ -136,10 +136,13 @@ def dead_listing_sweep(spark: SparkSession, root: str, out_root: str | None = No
 
 
 def purge_dead(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Catalog index rows left after removing the newest sweeper run's dead keys (records are purged alike)."""
-    dead = resolve_dead(spark, root)
-    newest = dead.agg(F.max("run_id").alias("run_id"))
-    keys = dead.join(newest, "run_id", "left_semi")
+    """Catalog index rows left after removing the newest sweeper run's dead keys (records are purged alike).
+
+    A newest run that found nothing dead purges nothing.
+    """
+    fold = sweep_fold(spark, root)
+    newest = fold.where(F.col("kind") == "cursor").agg(F.max("run_id").alias("run_id"))
+    keys = fold.where(F.col("kind") == "purge").select("run_id", "shard", "id").join(newest, "run_id", "left_semi")
     out_root = out_root or new_job_dir(spark, "purge_dead")
     _write_catalog(spark, root, keys, out_root)
     return spark.read.parquet(f"{out_root}/catalog_index").select("shard", "index_name", "id", "score")
