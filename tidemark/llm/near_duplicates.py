@@ -31,7 +31,7 @@ TREES = 12
 BRANCHES = 2
 
 # Members of a node that are all compared with each other.
-SMALL_NODE = 16
+SMALL_NODE = 6
 
 # Equal tokens below which a pair is not looked at more closely.  Pairs at 75 percent have 24 of 32
 # on average; one in a million has fewer than this.
