@@ -11,12 +11,11 @@ import math
 import re
 from operator import add
 from random import Random
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,9 @@ from tidemark.functions.html import Element, parse_html
 from tidemark.llm.common import map_arrow
 from tidemark.llm.page_layouts import practice_page
 
+if TYPE_CHECKING:
+    from pyspark.ml.classification import GBTClassificationModel
+
 # Pages whose texts are used for practice, and pages made of them.
 SAMPLE_PAGES = 300
 PRACTICE_PAGES = 800
@@ -190,6 +192,10 @@ class Trees:
 
 def fit_trees(pages: DataFrame, sample_pages: int, practice_pages: int) -> Trees:
     """Learn from practice pages made of the texts of a bounded sample of ``pages``."""
+    # Imported here, because the workers that read pages load this module too.
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+
     sample = pages.where("html is not null").orderBy(F.xxhash64("page_id", "html")).limit(sample_pages).select("html").collect()
     texts = sorted({text for row in sample for _, text, _ in Page(row["html"]).blocks if len(text) > 40}) or ["Nothing to read here, only a short sentence."]
     random, rows = Random(11), []

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import small_batches, stored, utf8
 
-# Distinct words whose ids a worker keeps from batch to batch (about 60 MB), and words encoded at once.
-KEPT_WORDS = 300_000
+# Distinct words whose ids a worker keeps from batch to batch (about 20 MB), and words encoded at once.
+KEPT_WORDS = 100_000
 ENCODED_WORDS = 1_000
 
 # Pieces ranked together: ranks within a length are counted in buckets of about this many rows.

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.common import map_arrow, utf8
 
-# Distinct pre-tokens whose pieces a worker keeps from batch to batch (about 30 MB).
-KEPT_PRETOKENS = 200_000
+# Distinct pre-tokens whose pieces a worker keeps from batch to batch (about 15 MB).
+KEPT_PRETOKENS = 100_000
 
 SPACED = re.compile(rb" +[^ ]*")
 
