@@ -27,11 +27,8 @@ TOKENS = 32
 # With links at 75 percent a pair shares no root token in one of 4 ** 12, about 17 million, cases.
 TREES = 12
 
-# Tokens a large node branches on.
-BRANCHES = 2
-
 # Members of a node that are all compared with each other.
-SMALL_NODE = 6
+SMALL_NODE = 10
 
 # Equal tokens below which a pair is not looked at more closely.  Pairs at 75 percent have 24 of 32
 # on average; one in a million has fewer than this.
@@ -149,18 +146,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     group = F.coalesce("component", "name").alias("group")
     nodes = level.select("node", "name").join(groups.withColumnRenamed("node", "name"), "name", "left").select("node", "name", group)
     while True:
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.min("name").alias("pivot"))
-        nodes = nodes.join(sizes.where("low < high").select("node", "n", "pivot"), "node").checkpoint()
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                           F.min("name").alias("pivot"), F.min_by("group", "name").alias("pivot_group"))
+        nodes = nodes.join(sizes.where("low < high").select("node", "n", "pivot", "pivot_group"), "node").checkpoint()
         small, large = nodes.where(F.col("n") <= SMALL_NODE), nodes.where(F.col("n") > SMALL_NODE)
         other = small.select("node", F.col("name").alias("b"), F.col("group").alias("other"))
         pairs = distinct_pairs(small.join(other, "node").where("name < b and group != other").select(F.col("name").alias("a"), "b")
-                               .union(large.select(F.col("pivot").alias("a"), F.col("name").alias("b"))))
+                               .union(large.where("group != pivot_group").select(F.col("pivot").alias("a"), F.col("name").alias("b"))))
         found = pairs if found is None else found.union(pairs)
-        if depth + BRANCHES > TOKENS or large.isEmpty():
+        if depth == TOKENS or large.isEmpty():
             break
-        next_nodes = F.explode(F.array(*[F.xxhash64("node", token(depth + i)) for i in range(BRANCHES)]))
-        nodes = large.join(classes.select("name", "tokens"), "name").select(next_nodes.alias("node"), "name", "group")
-        depth += BRANCHES
+        nodes = large.join(classes.select("name", "tokens"), "name").select(F.xxhash64("node", token(depth)).alias("node"), "name", "group")
+        depth += 1
     more = confirmed(found.distinct(), classes, sets, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "name")
 
