@@ -27,8 +27,11 @@ TOKENS = 32
 # With links at 75 percent a pair shares no root token in one of 4 ** 12, about 17 million, cases.
 TREES = 12
 
+# Tokens a large node branches on: with one path only, some links in large nodes are missed.
+BRANCHES = 2
+
 # Members of a node that are all compared with each other.
-SMALL_NODE = 10
+SMALL_NODE = 16
 
 # Equal tokens below which a pair is not looked at more closely.  Pairs at 75 percent have 24 of 32
 # on average; one in a million has fewer than this.
@@ -154,10 +157,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         pairs = distinct_pairs(small.join(other, "node").where("name < b and group != other").select(F.col("name").alias("a"), "b")
                                .union(large.where("group != pivot_group").select(F.col("pivot").alias("a"), F.col("name").alias("b"))))
         found = pairs if found is None else found.union(pairs)
-        if depth == TOKENS or large.isEmpty():
+        if depth + BRANCHES > TOKENS or large.isEmpty():
             break
-        nodes = large.join(classes.select("name", "tokens"), "name").select(F.xxhash64("node", token(depth)).alias("node"), "name", "group")
-        depth += 1
+        next_nodes = F.explode(F.array(*[F.xxhash64("node", token(depth + i)) for i in range(BRANCHES)]))
+        nodes = large.join(classes.select("name", "tokens"), "name").select(next_nodes.alias("node"), "name", "group")
+        depth += BRANCHES
     more = confirmed(found.distinct(), classes, sets, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "name")
 
