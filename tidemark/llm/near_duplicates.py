@@ -3,9 +3,10 @@
 Documents with the same set of shingles form one class, and only classes are compared.  In each
 of several independent trees a class follows the path of its selected minwise tokens: the root
 branches on one token, and a node branches again while it is large and its members are not yet
-known to belong together.  Small nodes are compared exhaustively.  In a node of any size every
-member is compared with one of them, which joins a large group of near copies by as many
-comparisons as it has members.  All links are confirmed on the full sets.
+known to belong together.  Each tree takes the tokens in an order of its own.  Small nodes are
+compared exhaustively.  In a node of any size every member is compared with one of them, which joins
+a large group of near copies by as many comparisons as it has members.  All links are confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -68,11 +69,16 @@ def set_name(values: np.ndarray) -> int:
     return int(hashes([values.tobytes()])[0]) if len(values) else 0
 
 
-def token(number: int) -> Column:
+def token(number: int | Column) -> Column:
     """A class's minwise token of that number."""
     return F.substring("tokens", 4 * number + 1, 4)
 
 
+def deeper_token(place: int) -> Column:
+    """The token at a place (from 1) in the order of a node's tree; odd strides reach every token once."""
+    return token((F.col("tree") + place * (2 * F.col("tree") + 1)) % TOKENS)
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap by at least ``percent`` of their union."""
     names = {"name": "{}", "tokens": "{}_tokens", "shingles": "{}_shingles"}
@@ -128,8 +134,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("name").alias("pivot")).where("n > 1")
         return nodes.join(sizes, "node")
 
-    roots = F.explode(F.array(*[F.xxhash64(F.lit(t), token(t)) for t in range(TREES)]))
-    level = stored(occupied(classes.select("name", roots.alias("node"))), "near_duplicates")
+    roots = F.posexplode(F.array(*[F.xxhash64(F.lit(t), token(t)) for t in range(TREES)]))
+    level = stored(occupied(classes.select("name", roots.alias("tree", "node"))), "near_duplicates")
 
     # Full sets are made only for classes that share a node with another.
     active = classes.join(level.select("name").distinct(), "name", "left_semi").select("doc_id")
@@ -145,9 +151,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     groups = connected_components(links).checkpoint()
 
     # What is left are nodes whose members are not all in one component.
-    depth, found = TREES, None
+    depth, found = 1, None
     group = F.coalesce("component", "name").alias("group")
-    nodes = level.select("node", "name").join(groups.withColumnRenamed("node", "name"), "name", "left").select("node", "name", group)
+    nodes = level.select("tree", "node", "name").join(groups.withColumnRenamed("node", "name"), "name", "left").select("tree", "node", "name", group)
     while True:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                            F.min("name").alias("pivot"), F.min_by("group", "name").alias("pivot_group"))
@@ -159,8 +165,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         found = pairs if found is None else found.union(pairs)
         if depth + BRANCHES > TOKENS or large.isEmpty():
             break
-        next_nodes = F.explode(F.array(*[F.xxhash64("node", token(depth + i)) for i in range(BRANCHES)]))
-        nodes = large.join(classes.select("name", "tokens"), "name").select(next_nodes.alias("node"), "name", "group")
+        next_nodes = F.explode(F.array(*[F.xxhash64("node", deeper_token(depth + i)) for i in range(BRANCHES)]))
+        nodes = large.join(classes.select("name", "tokens"), "name").select("tree", next_nodes.alias("node"), "name", "group")
         depth += BRANCHES
     more = confirmed(found.distinct(), classes, sets, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "name")
