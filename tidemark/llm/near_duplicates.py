@@ -5,8 +5,9 @@ of several independent trees a class follows the path of its selected minwise to
 branches on one token, and a node branches again while it is large and its members are not yet
 known to belong together.  Each tree takes the tokens in an order of its own.  Small nodes are
 compared exhaustively.  In a node of any size every member is compared with one of them, which joins
-a large group of near copies by as many comparisons as it has members.  All links are confirmed on
-the full sets.
+a large group of near copies by as many comparisons as it has members.  Nodes that are still large
+at the end of the paths hold texts with much in common: these are joined exactly, by their rarest
+shingles.  All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import map_arrow, stored, utf8
 from tidemark.llm.quality_rules import hashes
 from tidemark.operators.components import connected_components
+from tidemark.operators.overlap import overlap_candidates
 
 SHINGLE_WORDS = 5
 
@@ -29,7 +31,11 @@ TOKENS = 32
 TREES = 12
 
 # Tokens a large node branches on: with one path only, some links in large nodes are missed.
-BRANCHES = 2
+BRANCHES = 3
+
+# Times a path branches below the root.  That parts texts with one passage in common; more would not
+# part a family of similar texts, but lose links.
+STEPS = 2
 
 # Members of a node that are all compared with each other.
 SMALL_NODE = 16
@@ -150,26 +156,44 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = confirmed(distinct_pairs(level.select(F.col("pivot").alias("a"), F.col("name").alias("b"))), classes, sets, percent)
     groups = connected_components(links).checkpoint()
 
-    # What is left are nodes whose members are not all in one component.
-    depth, found = 1, None
-    group = F.coalesce("component", "name").alias("group")
-    nodes = level.select("tree", "node", "name").join(groups.withColumnRenamed("node", "name"), "name", "left").select("tree", "node", "name", group)
-    while True:
+    def with_groups(nodes: DataFrame) -> DataFrame:
+        group = F.coalesce("component", "name").alias("group")
+        return nodes.join(groups.withColumnRenamed("node", "name"), "name", "left").select("tree", "node", "name", group)
+
+    def unsettled(nodes: DataFrame) -> DataFrame:
+        """Members of nodes that are not all in one component."""
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                            F.min("name").alias("pivot"), F.min_by("group", "name").alias("pivot_group"))
-        nodes = nodes.join(sizes.where("low < high").select("node", "n", "pivot", "pivot_group"), "node").checkpoint()
+        return nodes.join(sizes.where("low < high").select("node", "n", "pivot", "pivot_group"), "node").checkpoint()
+
+    nodes, found = with_groups(level), None
+    for step in range(STEPS + 1):
+        nodes = unsettled(nodes)
         small, large = nodes.where(F.col("n") <= SMALL_NODE), nodes.where(F.col("n") > SMALL_NODE)
         other = small.select("node", F.col("name").alias("b"), F.col("group").alias("other"))
         pairs = distinct_pairs(small.join(other, "node").where("name < b and group != other").select(F.col("name").alias("a"), "b")
                                .union(large.where("group != pivot_group").select(F.col("pivot").alias("a"), F.col("name").alias("b"))))
         found = pairs if found is None else found.union(pairs)
-        if depth + BRANCHES > TOKENS or large.isEmpty():
+        if step == STEPS or large.isEmpty():
             break
-        next_nodes = F.explode(F.array(*[F.xxhash64("node", deeper_token(depth + i)) for i in range(BRANCHES)]))
+        next_nodes = F.explode(F.array(*[F.xxhash64("node", deeper_token(step * BRANCHES + i + 1)) for i in range(BRANCHES)]))
         nodes = large.join(classes.select("name", "tokens"), "name").select("tree", next_nodes.alias("node"), "name", "group")
-        depth += BRANCHES
-    more = confirmed(found.distinct(), classes, sets, percent)
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "name")
+    links = links.union(confirmed(found.distinct(), classes, sets, percent))
+    groups = connected_components(links).checkpoint()
+
+    def members(batch: pa.RecordBatch) -> dict[str, object]:
+        found = batch.column("shingles").to_pylist()
+        sizes = np.array([len(x) // 8 for x in found], np.int64)
+        rows = pa.array(np.repeat(np.arange(len(found)), sizes))
+        return {"name": batch.column("name").take(rows), "group": batch.column("group").take(rows), "size": np.repeat(sizes, sizes),
+                "member": np.frombuffer(b"".join(found), np.int64)}
+
+    left = unsettled(with_groups(large.select("tree", "node", "name"))).select("name", "group").distinct()
+    if not left.isEmpty():
+        exploded = map_arrow(sets.join(left, "name"), members, "name long, group long, size long, member long")
+        more = overlap_candidates(stored(exploded, "near_duplicates"), percent)
+        groups = connected_components(links.union(confirmed(more, classes, sets, percent)))
+    groups = groups.withColumnRenamed("node", "name")
 
     named = classes.join(groups, "name", "left").select("name", "doc_id", F.coalesce("component", "name").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
