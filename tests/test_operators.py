@@ -201,6 +201,16 @@ def test_near_duplicates_link_chains_and_keep_unlike_texts_apart(spark):
     assert groups == {n: ("c00", 30) for n, _ in chain} | {"copy": ("copy", 2), "copy2": ("copy", 2)}
 
 
+def test_near_duplicates_among_listings_on_one_template(spark):
+    from tidemark.operators.dedupe import near_duplicate_groups
+
+    # Made-up listings: any two overlap by 58 percent, the two of a pair by 79.
+    template = [f"t{i}" for i in range(60)]
+    rows = [(f"{i:04}", " ".join(template + [f"p{i // 2}x{j}" for j in range(11)] + [f"o{i}x{j}" for j in range(9)])) for i in range(1200)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "node string, desc string")).collect()
+    assert {x.node: (x.group, x.group_size) for x in found} == {f"{i:04}": (f"{i - i % 2:04}", 2) for i in range(1200)}
+
+
 def test_components_of_a_long_chain_are_one(spark):
     from tidemark.operators.components import connected_components
 

@@ -3,7 +3,8 @@
 Descriptions are normalised (lower case, letters and digits only, single spaces).  Each different
 text gets a MinHash signature over its five-word shingles, cut into bands.  Texts that share a band
 are candidates, a candidate pair is linked if the shingles overlap enough, and groups are the
-connected components of the links.
+connected components of the links.  Texts of large bands, such as those on one agency's template,
+are joined exactly, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
+from tidemark.operators.overlap import overlap_candidates
 
 SHINGLE_WORDS = 5
 HASHES = 32
 BAND_ROWS = 2
-LEAST_OVERLAP = 0.75
+LEAST_PERCENT = 75
 
-# Texts of a band that are all compared with each other; in a larger one each is compared with one.
+# Texts of a band that are all compared with each other; in a larger one each is compared with one,
+# and those that this does not join go to the exact join.
 SMALL_BAND = 16
 
 
@@ -34,29 +37,51 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return parts.select("norm", F.array_distinct(F.transform("parts", lambda x: F.xxhash64(x))).alias("shingles"))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """(a, b) of different texts that share a band of their signatures."""
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """(band, norm, n, first) of the signature bands that several texts share."""
     signature = F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda s: F.array_min(F.transform("shingles", lambda x: F.xxhash64(s, x))))
     signed = sets.select("norm", signature.alias("signature"))
     band = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND_ROWS - 1)),
                        lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
     bands = signed.select("norm", F.explode(band).alias("band")).checkpoint()
     sizes = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("norm").alias("first")).where("n > 1")
-    shared = bands.join(sizes, "band")
+    return bands.join(sizes, "band")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """(a, b) of different texts in a small band, and of each text in a large one with its first."""
     other = shared.where(F.col("n") <= SMALL_BAND).select("band", F.col("norm").alias("b"))
     near = shared.join(other, "band").where(F.col("norm") < F.col("b")).select(F.col("norm").alias("a"), "b")
     large = shared.where((F.col("n") > SMALL_BAND) & (F.col("norm") != F.col("first"))).select(F.col("first").alias("a"), F.col("norm").alias("b"))
     return near.union(large).distinct()
 
 
+def pairs_in_large_bands(shared: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """(a, b) of texts in large bands that ``links`` do not join and that may overlap enough."""
+    groups = connected_components(links).withColumnRenamed("node", "norm")
+    large = shared.where(F.col("n") > SMALL_BAND).join(groups, "norm", "left").select("band", "norm", F.xxhash64(F.coalesce("component", "norm")).alias("group"))
+    mixed = large.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = large.join(mixed, "band", "left_semi").select("norm", "group").distinct()
+    members = sets.join(left, "norm").select(F.xxhash64("norm").alias("name"), "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("member"))
+    a, b = (sets.select(F.xxhash64("norm").alias(x), F.col("norm").alias(f"norm_{x}")) for x in "ab")
+    pairs = overlap_candidates(members.checkpoint(), LEAST_PERCENT)
+    return pairs.join(a, "a").join(b, "b").select(F.col("norm_a").alias("a"), F.col("norm_b").alias("b"))
+
+
 def near_duplicate_groups(listings: DataFrame) -> DataFrame:
     """(node, group, group_size) of every (node, desc) that has a near duplicate; the smallest node names a group."""
     texts = listings.select("node", normalized_text(F.col("desc")).alias("norm")).where(F.length("norm") > 0).distinct().checkpoint()
     sets = shingle_sets(texts.select("norm").distinct()).checkpoint()
     a, b = (sets.select(F.col("norm").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    overlap = both / (F.size("shingles_a") + F.size("shingles_b") - both)
-    links = candidate_pairs(sets).join(a, "a").join(b, "b").where(overlap >= LEAST_OVERLAP).select("a", "b")
+    enough = both * 100 >= (F.size("shingles_a") + F.size("shingles_b") - both) * LEAST_PERCENT
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b").checkpoint()
+
+    shared = shared_bands(sets)
+    links = confirmed(candidate_pairs(shared))
+    links = links.union(confirmed(pairs_in_large_bands(shared, sets, links)))
     joined = texts.join(connected_components(links).withColumnRenamed("node", "norm"), "norm", "left")
     named = joined.select("node", F.coalesce("component", "norm").alias("text"))
     groups = named.groupBy("text").agg(F.min("node").alias("group"), F.count("*").alias("group_size")).where("group_size > 1")
