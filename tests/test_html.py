@@ -78,3 +78,9 @@ def test_newsletter_props_and_truncated_body():
     page = '<div id="a" data-react-props="{&quot;initialListings&quot;: [{&quot;id&quot;: 1}]}"></div><div class="x'
     assert H.newsletter_props(page) == '{"initialListings": [{"id": 1}]}'
     assert H.newsletter_props("<div>no props</div>") is None
+
+
+def test_text_after_malformed_declarations_is_kept():
+    for odd in ("<![foo bar]>", "<![ x>", "<![if !mso]>", "<![endif]-->", "<![CDATA[ x>", "<![CDATA[ a > b ]]>", "<!x>", "<![>"):
+        texts = [t for p in H.find(H.parse_html(f"<p>one</p>{odd}<p>two</p>"), ("//", H.is_("p"))) for t in p.texts()]
+        assert texts == ["one", "two"], odd

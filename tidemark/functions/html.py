@@ -132,16 +132,20 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.split_text = True
 
+    def parse_html_declaration(self, i):
+        """As in browsers, ``<![`` starts a comment up to the next ``>``, except for a closed CDATA section."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        end = self.rawdata.find("]]>", i) if self.rawdata[i : i + 9].upper() == "<![CDATA[" else -1
+        return end + 3 if end >= 0 else self.parse_bogus_comment(i)
+
 
 def parse_html(text: str | None) -> Element:
     """Element tree of an HTML text; empty for NULL."""
     builder = _TreeBuilder()
     if text:
-        try:
-            builder.feed(text)
-            builder.close()
-        except AssertionError:  # raised for malformed declarations; what was read so far is kept
-            pass
+        builder.feed(text)
+        builder.close()
     return builder.root
 
 
