@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_duplicates, main_text, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, sentence_pieces, token_counts
+from tidemark.llm import line_duplicates, main_text, near_duplicates, nearest, packing, perspectives, quality_model, quality_rules, sentence_pieces, shards, token_counts
 from tidemark.llm.common import read
 
 # Folder of the tokenizer files, the same on every machine.
@@ -69,3 +69,10 @@ def sentence_piece_documents(spark: SparkSession, folder: str, tokenizers: str =
     """The SentencePiece ids of every document, and the text decoded from them."""
     model_file = f"{tokenizers}/piece_bpe_32k.model"
     return sentence_pieces.decode_documents(sentence_pieces.encode_documents(read(spark, folder, "documents"), model_file), model_file)
+
+
+def sharded_documents(spark: SparkSession, folder: str, count: int = 8) -> DataFrame:
+    """The shard and slot of every document, in shards of near-equal size."""
+    crc32 = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    sizes = read(spark, folder, "documents").select("doc_id", shards.text_size("text").alias("size"), crc32.alias("text_crc32"))
+    return shards.assign_shards(sizes, count).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
