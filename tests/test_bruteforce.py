@@ -97,6 +97,7 @@ def test_classified_ingest_matches_replay(spark, sf001):
                     state.setdefault(scope, None)
             mine[rid] = state
             saved.update((source, rid, s, w) for s, w in state.items())
+    assert {source for source, _, _ in emitted} == set(CLASSIFIED)
     got_rows, got_state = ingest_jobs.classified_ingest(spark, sf001)
     assert {(r.source, r.run_id, r.link) for r in got_rows.collect()} == emitted
     assert {(r.source, r.run_id, r.scope, r.watermark) for r in got_state.collect()} == saved

@@ -1,26 +1,25 @@
 """Incremental ingest of the classified and owner layouts, run by run, with saved state.
 
-Each run depends on the state the previous run saved, and a run saves state
-only when it emitted a listing, so the runs of a source form a fold.  The fold
-never sees listing rows: Spark first reduces every (run, scope) to a couple of
-numbers that decide the outcome under any saved state --
-
-* classified: the scope's head time, and ``threshold``, the oldest update among
-  the details up to the first one with a description.  Under a saved time
-  ``w`` the scope emits a listing exactly when ``w`` is unset or ``w <=
-  threshold`` (rows equal to ``w`` pass).
-* owner: the first ``seq`` at which each candidate URL occurs, the first link
-  of each walked page, and the first ``seq`` whose detail has a description.
-
-Those summaries (runs x scopes, not pages or links) are folded per source with
-``applyInPandas``; the resulting per-run state is joined back and the actual
-cut is applied to the link rows in Spark.
+Each run depends on the state that the run before it saved, and a run saves state only when it
+emitted a listing.  Spark first reduces every run to what decides the outcome under any saved state:
+
+* classified: each scope's head time, and ``threshold``, the oldest update among the details up to the
+  first one with a description.  Under a saved time ``w`` the scope emits a listing exactly when ``w`` is
+  unset or ``w <= threshold`` (rows equal to ``w`` pass).
+* owner: the first ``seq`` at which each candidate URL occurs, the first links of its first pages, and
+  the first ``seq`` whose detail has a description.
+
+For the classified layout, all runs are first taken to emit something, which gives each visit the time
+saved before it by a window over the visits of one scope.  That tells which runs emit nothing, and the
+step is repeated without them until nothing changes.  The owner's saved list has ten URLs, so its
+replay sees at most ten pages of each run.  The resulting state is joined back and the actual cut is
+applied to the link rows in Spark.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import run_id
@@ -31,21 +30,20 @@ from tidemark.sources import feed as FS
 from tidemark.sources.tables import CLASSIFIED_SOURCES, OWNER_SOURCES, read_table
 
 LISTING_FIELDS = ["id", "link", "title", "desc", "price", "lat", "lon", "posted", "updated", "attrs", "image_urls"]
-TIME_FOLD_SCHEMA = "source string, run_ts timestamp, run_id string, scope string, watermark timestamp, kind string"
 
 
 # ------------------------------------------------------------------ classified
 
 
 def classified_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Sequenced links of facet scopes joined to their detail fields, one row per (run, scope, seq).
+    """Sequenced links joined to their detail fields, one row per (run, scope, seq).
 
+    Every scope that a run captured counts: one for each facet of a search, or the search itself if it
+    has no facets and so no seed page.
     The rows are checkpointed: every later step (summaries, fold, cut) reads
     them, and page parsing is the expensive part of the lineage.
     """
-    scopes = P.seed_scopes(spark, root).select("source", "run_ts", "scope").distinct()
-    links = P.classified_sequence(spark, root).join(scopes, ["source", "run_ts", "scope"], "left_semi")
-    return L.attach_pages(links, P.classified_detail_rows(spark, root)).checkpoint()
+    return L.attach_pages(P.classified_sequence(spark, root), P.classified_detail_rows(spark, root)).checkpoint()
 
 
 def scope_summaries(rows: DataFrame) -> DataFrame:
@@ -66,56 +64,53 @@ def scope_summaries(rows: DataFrame) -> DataFrame:
     return firsts.drop("_upto").join(thresholds, L.SCOPE, "left")
 
 
-def _fold_time_state(pdf: pd.DataFrame, monotonic: bool = False) -> pd.DataFrame:
-    """Replay per-scope saved times over one source's runs in time order.
+def time_state_fold(spark: SparkSession, root: str, rows: DataFrame, monotonic: bool = False) -> DataFrame:
+    """Per-run 'used' and 'saved' time-state rows of the classified ingest.
 
-    'mark' rows are saved versions from the state table; 'run' rows carry a
-    scope's head (in ``watermark``) and threshold (in ``threshold``).  Emits
-    'used' rows (the saved time each run's scope was cut with) and 'saved'
-    rows (the full state version a gated run writes).  The saved time is the
-    first detail's, so it can move backwards; ``monotonic`` keeps the later of
-    the old and new times instead.
+    'used' rows are the saved time that each visited scope was cut with, 'saved' rows the full state
+    that a run with listings writes.  A run starts from the newest version saved before it, in the state
+    table or by an earlier run.  The saved time is the first detail's, so it can move backwards;
+    ``monotonic`` keeps the later of the old and new times instead.
     """
-    source = pdf["source"].iloc[0]
-    versions: dict[str, dict] = {}
-    for r in pdf[pdf["kind"] == "mark"].itertuples():
-        versions.setdefault(r.run_id, {})[r.scope] = None if pd.isna(r.watermark) else r.watermark
-    runs = pdf[pdf["kind"] == "run"].sort_values(["run_id", "scope"])
-    out = []
-    for (rid, ts), g in runs.groupby(["run_id", "run_ts"], sort=True):
-        older = [v for v in versions if v < rid]
-        state = dict(versions[max(older)]) if older else {}
-        gate = False
-        for r in g.itertuples():
-            wm = state.get(r.scope)
-            out.append((source, ts, rid, r.scope, wm, "used"))
-            if not pd.isna(r.threshold) and (wm is None or wm <= r.threshold):
-                gate = True
-        if gate:
-            for r in g.itertuples():
-                if not pd.isna(r.watermark):
-                    old = state.get(r.scope)
-                    state[r.scope] = max(old, r.watermark) if monotonic and old is not None else r.watermark
-                elif r.scope not in state:
-                    state[r.scope] = None
-            versions[rid] = state
-            out += [(source, ts, rid, scope, wm, "saved") for scope, wm in sorted(state.items())]
-    return pd.DataFrame(out, columns=["source", "run_ts", "run_id", "scope", "watermark", "kind"])
-
-
-def time_state_fold(spark: SparkSession, root: str, rows: DataFrame, monotonic: bool = False) -> DataFrame:
-    """Per-run 'used' and 'saved' time-state rows of the classified ingest."""
-    summary = scope_summaries(rows).select(
-        "source", "run_ts", run_id(F.col("run_ts")).alias("run_id"), "scope",
-        F.col("head").alias("watermark"), "threshold", F.lit("run").alias("kind"),
-    )
-    marks = read_table(spark, root, "time_marks").where(F.col("source").isin(*CLASSIFIED_SOURCES)).select(
-        "source", F.lit(None).cast("timestamp").alias("run_ts"), "run_id", "scope", "watermark",
-        F.lit(None).cast("timestamp").alias("threshold"), F.lit("mark").alias("kind"),
-    )
-    return summary.unionByName(marks).groupBy("source").applyInPandas(
-        lambda pdf: _fold_time_state(pdf, monotonic), TIME_FOLD_SCHEMA
-    )
+    visits = scope_summaries(rows).withColumn("run_id", run_id(F.col("run_ts")))
+    marks = read_table(spark, root, "time_marks").where(F.col("source").isin(*CLASSIFIED_SOURCES))
+    marks = marks.select("source", F.col("run_id").alias("version"), "scope", F.col("watermark").alias("mark"))
+    runs = visits.select("source", "run_id", "run_ts").distinct()
+    versions = marks.select(F.col("source").alias("_source"), "version").distinct()
+    before = runs.join(versions, (F.col("source") == F.col("_source")) & (F.col("version") < F.col("run_id")), "left")
+    runs = before.groupBy("source", "run_id", "run_ts").agg(F.max("version").alias("version")).checkpoint()
+    visits = visits.join(runs.drop("run_ts"), ["source", "run_id"]).join(marks, ["source", "version", "scope"], "left").checkpoint()
+
+    scope = Window.partitionBy("source", "version", "scope").orderBy("run_id")
+
+    def saved_time(upto: int) -> Column:
+        """The scope's time after its visits so far: up to the one before (-1) or this one (0)."""
+        window = scope.rowsBetween(Window.unboundedPreceding, upto)
+        head = F.when(F.col("emits"), F.col("head"))
+        return F.greatest(F.max(head).over(window), "mark") if monotonic else F.coalesce(F.last(head, ignorenulls=True).over(window), "mark")
+
+    # A run's outcome depends on earlier runs only, so each pass settles at least one run more.
+    emitting = runs.select("source", "run_id", F.lit(True).alias("emits"))
+    while True:
+        used = visits.join(emitting, ["source", "run_id"]).withColumn("watermark", saved_time(-1))
+        emits = F.col("threshold").isNotNull() & (F.col("watermark").isNull() | (F.col("watermark") <= F.col("threshold")))
+        found = used.groupBy("source", "run_id").agg(F.max(emits).alias("emits")).checkpoint()
+        if found.exceptAll(emitting).isEmpty():
+            break
+        emitting = found
+
+    # A scope's time holds from the run that saved it until the next one that visits the scope.
+    visited = visits.join(emitting.where("emits"), ["source", "run_id"])
+    times = visited.select("source", "version", "scope", F.col("run_id").alias("since"), saved_time(0).alias("watermark"))
+    times = times.unionByName(marks.select("source", "version", "scope", F.col("version").alias("since"), F.col("mark").alias("watermark")))
+    times = times.withColumn("until", F.lead("since").over(Window.partitionBy("source", "version", "scope").orderBy("since")))
+    savers = runs.join(emitting.where("emits"), ["source", "run_id"]).select(
+        "run_id", "run_ts", F.col("source").alias("_source"), F.col("version").alias("_version"))
+    holds = ((F.col("source") == F.col("_source")) & F.col("version").eqNullSafe(F.col("_version"))
+             & (F.col("since") <= F.col("run_id")) & (F.col("until").isNull() | (F.col("run_id") < F.col("until"))))
+    columns = ["source", "run_ts", "run_id", "scope", "watermark"]
+    return used.select(*columns, F.lit("used").alias("kind")).unionByName(
+        times.join(savers, holds).select(*columns, F.lit("saved").alias("kind")))
 
 
 def classified_ingest(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -130,31 +125,18 @@ def classified_ingest(spark: SparkSession, root: str, rows: DataFrame | None = N
     return emitted, saved
 
 
-def _classified_output(df: DataFrame) -> DataFrame:
-    return df.select("source", "run_id", "scope", "seq", *LISTING_FIELDS)
-
-
 def ingest_classified_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Whole classified ingest: write each run's listings, time state and inventory row; return the emitted rows."""
+    """Whole classified ingest: write each run's listings, time state and inventory row; return the written rows."""
     emitted, saved = classified_ingest(spark, root)
     out_root = out_root or new_job_dir(spark, "classified_ingest")
-    out = _classified_output(emitted)
-    stage = f"{out_root}/emitted"
-    FS.write_partitions(spark, out, stage)
-    written = spark.read.parquet(stage)
-    feed = written.select(
-        *[c for c in FS.LISTING_COLUMNS if c in written.columns and c != "coords"],
-        F.when(F.col("lat").isNotNull() | F.col("lon").isNotNull(), F.struct("lat", "lon")).alias("coords"),
-    )
-    FS.write_feed(spark, feed, out_root)
-    FS.write_state(spark, saved, out_root, "time")
-    runs = written.select("source", "run_id").distinct()
-    inventory = runs.join(
-        read_table(spark, root, "captures").select("source", "run_ts").distinct().withColumn("run_id", run_id(F.col("run_ts"))),
-        ["source", "run_id"],
-    ).select("source", "run_id", "run_ts", F.lit("committed").alias("status"), F.lit(None).cast("bigint").alias("size_kb"))
-    FS.record_runs(spark, inventory, out_root)
-    return _classified_output(written)
+    coords = F.when(F.col("lat").isNotNull() | F.col("lon").isNotNull(), F.struct("lat", "lon")).alias("coords")
+    out = emitted.select("source", "run_id", "scope", "seq", *LISTING_FIELDS, coords)
+    counts = FS.write_feed(out, out_root)
+    FS.write_state(saved, out_root, "time")
+    times = read_table(spark, root, "captures").select("source", "run_ts").distinct().withColumn("run_id", run_id(F.col("run_ts")))
+    FS.record_runs(counts.join(times, ["source", "run_id"]).select(
+        "source", "run_id", "run_ts", F.lit("committed").alias("status"), F.lit(None).cast("bigint").alias("size_kb")), out_root)
+    return FS.read_written_feed(spark, out_root, out.drop("coords").schema)
 
 
 def advance_time_state(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +207,10 @@ def owner_rows(spark: SparkSession, root: str) -> DataFrame:
 def url_state_fold(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     links = rows.withColumn("run_id", run_id(F.col("run_ts")))
     marks = read_table(spark, root, "url_marks").where(F.col("source").isin(*OWNER_SOURCES))
-    pages = links.groupBy("source", "run_id", "page_no").agg(F.min(F.struct("seq", "url")).alias("f")).select(
+    # Later pages cannot enter a list of ten, so the replay's input is bounded by the number of runs.
+    order = Window.partitionBy("source", "run_id").orderBy("page_no")
+    pages = links.groupBy("source", "run_id", "page_no").agg(F.min(F.struct("seq", "url")).alias("f"))
+    pages = pages.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAVED_URLS).select(
         "source", "run_id", F.lit("page").alias("kind"), F.col("f.seq").alias("seq"), "page_no", F.col("f.url").alias("url")
     )
     candidates = pages.select("source", "url").unionByName(marks.select("source", "url")).distinct()
@@ -259,12 +244,9 @@ def ingest_owner_run(spark: SparkSession, root: str, out_root: str | None = None
     emitted, saved = owner_ingest(spark, root)
     out_root = out_root or new_job_dir(spark, "owner_ingest")
     out = emitted.select("source", "run_id", "seq", "id", "link", "title", "desc", "listedby")
-    stage = f"{out_root}/emitted"
-    FS.write_partitions(spark, out, stage)
-    written = spark.read.parquet(stage)
-    FS.write_feed(spark, written.drop("seq"), out_root)
-    FS.write_state(spark, saved, out_root, "url")
-    return written.select("source", "run_id", "seq", "id", "link", "title", "desc", "listedby")
+    FS.write_feed(out, out_root)
+    FS.write_state(saved, out_root, "url")
+    return FS.read_written_feed(spark, out_root, out.schema)
 
 
 def advance_url_state(spark: SparkSession, root: str) -> DataFrame:

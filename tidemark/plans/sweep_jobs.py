@@ -14,6 +14,7 @@ from tidemark.sources import feed as FS
 from tidemark.sources.tables import read_table, usable_captures
 
 SHARDS = range(11)
+CATALOG_TABLES = ("catalog_records", "catalog_index")
 
 
 def _indexed(spark: SparkSession, root: str) -> DataFrame:
@@ -111,12 +112,21 @@ def advance_sweep_state(spark: SparkSession, root: str) -> DataFrame:
     return sweep_fold(spark, root).where(F.col("kind") == "cursor").select("run_id", "shard", "id")
 
 
-def _write_catalog(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> None:
-    """New catalog versions without ``keys``, partitioned by shard."""
-    for name in ("catalog_records", "catalog_index"):
-        SW.purge(read_table(spark, root, name), keys).write.mode("errorifexists").partitionBy("shard").parquet(
-            f"{out_root}/{name}"
-        )
+def write_catalog(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> None:
+    """A catalog version without ``keys`` in ``out_root``: only the shards that lose a key are written."""
+    keys = keys.select("shard", "id").distinct().checkpoint()
+    shards = keys.select("shard").distinct()
+    for name in CATALOG_TABLES:
+        touched = read_table(spark, root, name).join(shards, "shard", "left_semi")
+        SW.purge(touched, keys).write.mode("errorifexists").partitionBy("shard").parquet(f"{out_root}/{name}")
+    shards.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/shards")
+
+
+def read_catalog(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
+    """A catalog table as written in ``out_root``, with the untouched shards of ``root``."""
+    untouched = read_table(spark, root, name).join(spark.read.schema("shard int").parquet(f"{out_root}/shards"), "shard", "left_anti")
+    written = spark.read.schema(untouched.schema).parquet(f"{out_root}/{name}")
+    return untouched.unionByName(written)
 
 
 def dead_listing_sweep(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -128,9 +138,9 @@ def dead_listing_sweep(spark: SparkSession, root: str, out_root: str | None = No
     fold = sweep_fold(spark, root)
     out_root = out_root or new_job_dir(spark, "dead_sweep")
     cursors = fold.where(F.col("kind") == "cursor").select(F.lit("sweeper").alias("source"), "run_id", "shard", "id")
-    FS.write_state(spark, cursors, out_root, "sweep")
+    FS.write_state(cursors, out_root, "sweep")
     purged = fold.where(F.col("kind") == "purge").select("run_id", "shard", "id", "link")
-    _write_catalog(spark, root, purged, out_root)
+    write_catalog(spark, root, purged, out_root)
     SW.dead_by_shard(purged).write.mode("errorifexists").parquet(f"{out_root}/dead_by_shard")
     return purged
 
@@ -144,8 +154,8 @@ def purge_dead(spark: SparkSession, root: str, out_root: str | None = None) -> D
     newest = fold.where(F.col("kind") == "cursor").agg(F.max("run_id").alias("run_id"))
     keys = fold.where(F.col("kind") == "purge").select("run_id", "shard", "id").join(newest, "run_id", "left_semi")
     out_root = out_root or new_job_dir(spark, "purge_dead")
-    _write_catalog(spark, root, keys, out_root)
-    return spark.read.parquet(f"{out_root}/catalog_index").select("shard", "index_name", "id", "score")
+    write_catalog(spark, root, keys, out_root)
+    return read_catalog(spark, root, out_root, "catalog_index").select("shard", "index_name", "id", "score")
 
 
 # Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
