@@ -57,8 +57,8 @@ def frequent_grams(words: DataFrame) -> frozenset[str]:
         starts = F.sequence(F.lit(1), F.length("word") - size + 1)
         grams = (words.where(F.length("word") >= size).select(F.explode(F.transform(starts, lambda i: F.substring(F.col("word"), i, F.lit(size)))).alias("gram"))
                  .groupBy("gram").agg(F.count("*").alias("n")))
-        total = grams.agg(F.sum("n").alias("total"))
-        found.update(row.gram for row in grams.join(F.broadcast(total)).where(F.col("n") * RARITY > F.col("total")).collect())
+        total = grams.agg(F.sum("n")).first()[0] or 0
+        found.update(row.gram for row in grams.where(F.col("n") * RARITY > total).collect())
     return frozenset(found)
 
 
