@@ -82,5 +82,26 @@ def test_newsletter_props_and_truncated_body():
 
 def test_text_after_malformed_declarations_is_kept():
     for odd in ("<![foo bar]>", "<![ x>", "<![if !mso]>", "<![endif]-->", "<![CDATA[ x>", "<![CDATA[ a > b ]]>", "<!x>", "<![>"):
-        texts = [t for p in H.find(H.parse_html(f"<p>one</p>{odd}<p>two</p>"), ("//", H.is_("p"))) for t in p.texts()]
-        assert texts == ["one", "two"], odd
+        found = H.Selectors({"paragraph": "//p"}).select(H.parse_html(f"<p>one</p>{odd}<p>two</p>"))
+        assert H.texts(found["paragraph"]) == ["one", "two"], odd
+
+
+def test_selectors_fill_all_fields_in_one_walk():
+    doc = H.parse_html('<div class="a"><p>1<b>x</b></p><section><p>2</p><div class="a"><p>3</p></div></section></div><p id="q">4</p>')
+    found = H.Selectors({"any": "//p", "inner": "//div[class=a]//p", "child": "//div[class=a]/p", "deep": "//div//div[class]/p",
+                         "id": "//p[id]", "none": "//div[class=b]//p", "bold": "//section/div/p"}).select(doc)
+    assert {name: H.texts(nodes) for name, nodes in found.items()} == {
+        "any": ["1", "2", "3", "4"], "inner": ["1", "2", "3"], "child": ["1", "3"], "deep": ["3"], "id": ["4"], "none": [], "bold": ["3"]}
+
+
+def test_next_page_is_the_first_button_with_an_address():
+    page = '<a class="button next">here</a><a class="button next" href="?s=100">next</a><a class="button next" href="?s=200">later</a>'
+    assert H.classified_index(page, "https://x.example/search/apa")["next_url"] == "https://x.example/search/apa?s=100"
+
+
+def test_deeply_nested_pages_are_read_in_linear_time():
+    import time
+
+    start = time.process_time()
+    H.classified_detail("<div>" * 20_000 + "<li>" * 5_000 + "</p>" * 20_000)
+    assert time.process_time() - start < 5

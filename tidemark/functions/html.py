@@ -5,7 +5,8 @@ Captured pages are not well-formed XML (unclosed tags, entities such as
 cannot read them.  This module builds a small element tree with the standard
 library's ``html.parser`` -- closing void and implied tags, decoding entities
 and keeping text-node boundaries -- and applies each page layout's rules to it.
-It runs inside ``mapInPandas`` tasks over Arrow batches (see
+The rules are tables of selectors, compiled to one matcher that fills all fields
+in a single walk of the tree.  It runs inside ``mapInPandas`` tasks over Arrow batches (see
 ``tidemark.operators.extract``); everything else about a page is done in Spark.
 
 Class tests compare the whole attribute (``class="result-row"`` does not match
@@ -15,6 +16,9 @@ of an element, so text inside a nested tag is not included.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Mapping
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -76,13 +80,19 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None, 0)
         self.stack = [self.root]
+        # How many elements of each tag are open: deep pages are searched only for tags they have.
+        self.open = Counter()
         self.count = 0
         self.split_text = False
 
     def _pop_to(self, tag: str, barrier=SCOPE_TAGS) -> None:
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             name = self.stack[i].tag
             if name == tag:
+                for node in self.stack[i:]:
+                    self.open[node.tag] -= 1
                 del self.stack[i:]
                 return
             if name in barrier:
@@ -107,18 +117,17 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
+            self.open[tag] += 1
         self.split_text = False
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self.stack[-1].tag == tag:
             self.stack.pop()
+            self.open[tag] -= 1
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                break
+        self._pop_to(tag, frozenset())
         self.split_text = False
 
     def handle_data(self, data):
@@ -149,48 +158,75 @@ def parse_html(text: str | None) -> Element:
     return builder.root
 
 
-def is_(tag: str, **attrs: str):
-    """Predicate: element ``tag`` whose attributes equal the given values exactly (``cls`` is ``class``)."""
-    wanted = {("class" if k == "cls" else k): v for k, v in attrs.items()}
-
-    def test(el: Element) -> bool:
-        return el.tag == tag and all(el.attrs.get(k) == v for k, v in wanted.items())
-
-    return test
-
-
-def has(tag: str, attr: str):
-    """Predicate: element ``tag`` carrying attribute ``attr``."""
-    return lambda el: el.tag == tag and attr in el.attrs
+STEP = re.compile(r"(//?)(\w+)(?:\[([\w-]+)(?:=([^\]]*))?\])?")
 
 
-def find(start, *steps) -> list[Element]:
-    """Follow steps of ('//', predicate) for descendants or ('/', predicate) for children.
+class Selectors:
+    """Selectors by name, matched together in one walk of a tree.
 
-    Returns distinct elements in document order, like an XPath node-set.
+    A selector is a path of steps from the document: ``//tag`` for a descendant or ``/tag`` for a child, with
+    ``[name=value]`` for an attribute that equals a value exactly or ``[name]`` for one that is there.
     """
-    current = list(start) if isinstance(start, (list, tuple)) else [start]
-    for axis, pred in steps:
-        found: dict[int, Element] = {}
-        for node in current:
-            for el in node.descendants() if axis == "//" else node.elements():
-                if pred(el):
-                    found[el.order] = el
-        current = [found[k] for k in sorted(found)]
-    return current
 
-
-def first_text(nodes: list[Element]):
-    """First direct text node of the node-set (XPath ``.../text()`` then first)."""
-    for node in nodes:
-        texts = node.texts()
-        if texts:
-            return str(texts[0])
-    return None
-
-
-def direct_texts(nodes: list[Element]) -> list[str]:
-    return [str(t) for node in nodes for t in node.texts()]
+    def __init__(self, rules: Mapping[str, str]):
+        self.names = list(rules)
+        # The next step of a selector: (its place, whether it skips levels, tag, attribute, value, step after it).
+        self.first = [self._chain(place, STEP.findall(path)) for place, path in enumerate(rules.values())]
+
+    def _chain(self, place: int, steps: list[tuple]) -> tuple | None:
+        step = None
+        for axis, tag, name, value in reversed(steps):
+            step = (place, axis == "//", tag, name, value or None, step)
+        return step
+
+    def select(self, root: Element) -> dict[str, list[Element]]:
+        """For each selector its distinct elements, in document order."""
+        found = [[] for _ in self.names]
+        stack = [(root, self._by_tag(self.first))]
+        while stack:
+            parent, steps = stack.pop()
+            later = []
+            for node in parent.children:
+                if isinstance(node, str):
+                    continue
+                new = []
+                for place, _, _, name, value, after in steps.get(node.tag, ()):
+                    if name and (name not in node.attrs or value is not None and node.attrs[name] != value):
+                        continue
+                    if after:
+                        new.append(after)
+                    elif not found[place] or found[place][-1] is not node:
+                        found[place].append(node)
+                if node.children:
+                    later.append((node, new))
+            if later:
+                lasting = [step for group in steps.values() for step in group if step[1]]
+                same = self._by_tag(lasting) if len(lasting) < sum(map(len, steps.values())) else steps
+                stack.extend((node, self._by_tag(lasting + new) if new else same) for node, new in reversed(later))
+        for nodes in found:
+            nodes.sort(key=lambda node: node.order)
+        return dict(zip(self.names, found))
+
+    @staticmethod
+    def _by_tag(steps: list[tuple]) -> dict[str, list[tuple]]:
+        table = {}
+        for step in dict.fromkeys(steps):
+            table.setdefault(step[2], []).append(step)
+        return table
+
+
+def texts(nodes: list[Element]) -> list[str]:
+    """Direct text nodes of all elements."""
+    return [text for node in nodes for text in node.texts()]
+
+
+def attributes(nodes: list[Element], name: str) -> list[str]:
+    """The attribute's values where it is there."""
+    return [node.attrs[name] for node in nodes if name in node.attrs]
+
+
+def first(values: list[str]) -> str | None:
+    return values[0] if values else None
 
 
 def resolve(base: str | None, href: str | None):
@@ -208,21 +244,67 @@ def resolve(base: str | None, href: str | None):
 # ---------------------------------------------------------------- layouts
 
 
+SEED = Selectors({"facet": "//input[name=nh]"})
+
+CLASSIFIED_INDEX = Selectors({
+    "row": "//div[class=content]//li[class=result-row]",
+    "row_link": "//div[class=content]//li[class=result-row]//a",
+    "banner": "//h4[class=ban nearby]",
+    "next": "//a[class=button next]",
+})
+
+OWNER_INDEX = Selectors({
+    "header": "//section[data-highlight-map-id]/header[class=listing-header]",
+    "card": "//section[data-highlight-map-id]/header[class=listing-header]/a",
+    "card_link": "//section[data-highlight-map-id]/header[class=listing-header]//a",
+    "next": "//a[rel=next]",
+})
+
+CLASSIFIED_DETAIL = Selectors({
+    "time": "//div[class=postinginfos]//time[class=date timeago]",
+    "desc": "//section[id=postingbody]",
+    "title_main": "//span[id=titletextonly]",
+    "title_suffix": "//span[class=postingtitletext]/small",
+    "info": "//div[class=postinginfos]//p[class=postinginfo]",
+    "price": "//section[class=body]//span[class=price]",
+    "map": "//div[class=mapbox]/div[id=map]",
+    "attr": "//div[class=mapAndAttrs]//p[class=attrgroup]/span",
+    "image": "//div[id=thumbs]//img",
+})
+
+TIMES = Selectors({"time": "//time"})
+
+OWNER_DETAIL = Selectors({
+    "desc": "//div[class=managed]",
+    "title": "//title",
+    "gallery": "//div[class=thumbnail-gallery]",
+    "listedby": "//div[class=listing-owner-name]",
+})
+
+NEWSLETTER = Selectors({"props": "//div[data-react-props]"})
+
+SWEPT = Selectors({
+    "removed": "//section[class=body]//div[class=removed]",
+    "body": "//body",
+    "paragraph": "//p",
+    "body_paragraph": "//body//p",
+})
+
+
 def seed_facets(html: str | None) -> list[str]:
     """Values of ``input`` elements named exactly 'nh', in document order."""
-    doc = parse_html(html)
-    return [el.attrs["value"] for el in find(doc, ("//", is_("input", name="nh"))) if "value" in el.attrs]
+    return attributes(SEED.select(parse_html(html))["facet"], "value")
 
 
 def classified_index(html: str | None, base: str | None) -> dict:
     """Result rows, nearby-banner pid and next-page link of a classified index page."""
-    doc = parse_html(html)
+    found = CLASSIFIED_INDEX.select(parse_html(html))
     rows = []
-    for pos, li in enumerate(find(doc, ("//", is_("div", cls="content")), ("//", is_("li", cls="result-row")))):
-        href = next((a.attrs["href"] for a in find(li, ("//", is_("a"))) if "href" in a.attrs), None)
+    for pos, li in enumerate(found["row"]):
+        href = next((a.attrs["href"] for a in li.descendants() if a.tag == "a" and "href" in a.attrs), None)
         rows.append({"pos": pos, "pid": li.first_attr("data-pid"), "href": href, "url": resolve(base, href)})
     ban_pid, ban_order = None, None
-    for h4 in find(doc, ("//", is_("h4", cls="ban nearby"))):
+    for h4 in found["banner"]:
         siblings = h4.parent.elements()
         for sib in siblings[siblings.index(h4) + 1:]:
             if sib.tag != "li":
@@ -232,96 +314,65 @@ def classified_index(html: str | None, base: str | None) -> dict:
                 if ban_order is None or pid_node.order < ban_order:
                     ban_pid, ban_order = pid_node.attrs["data-pid"], pid_node.order
                 break
-    nxt = next((a.first_attr("href") for a in find(doc, ("//", is_("a", cls="button next")))), None)
+    nxt = first(attributes(found["next"], "href"))
     return {"links": rows, "ban_pid": ban_pid, "next_href": nxt, "next_url": resolve(base, nxt) if nxt else None}
 
 
 def owner_index(html: str | None, base: str | None) -> dict:
     """Listing links under highlighted sections' headers, and the next-page link, of an owner index page."""
-    doc = parse_html(html)
-    anchors = find(
-        doc,
-        ("//", has("section", "data-highlight-map-id")),
-        ("/", is_("header", cls="listing-header")),
-        ("/", is_("a")),
-    )
-    rows, pos = [], 0
-    for a in anchors:
-        href = a.attrs.get("href")
-        if href is None:
-            continue
-        rows.append({"pos": pos, "pid": None, "href": href, "url": resolve(base, href)})
-        pos += 1
-    nxt = next((a.attrs["href"] for a in find(doc, ("//", is_("a", rel="next"))) if "href" in a.attrs), None)
+    found = OWNER_INDEX.select(parse_html(html))
+    rows = [{"pos": pos, "pid": None, "href": href, "url": resolve(base, href)} for pos, href in enumerate(attributes(found["card"], "href"))]
+    nxt = first(attributes(found["next"], "href"))
     return {"links": rows, "ban_pid": None, "next_href": nxt, "next_url": resolve(base, nxt) if nxt else None}
 
 
 def classified_detail(html: str | None) -> dict:
     """Raw listing fields of a classified detail page (texts; typed in Spark)."""
-    doc = parse_html(html)
-    infos = find(doc, ("//", is_("div", cls="postinginfos")))
-    times = [t.attrs["datetime"] for t in find(infos, ("//", is_("time", cls="date timeago"))) if "datetime" in t.attrs]
-    maps = find(doc, ("//", is_("div", cls="mapbox")), ("/", is_("div", id="map")))
-    spans = find(doc, ("//", is_("div", cls="mapAndAttrs")), ("//", is_("p", cls="attrgroup")), ("/", is_("span")))
-    thumbs = find(doc, ("//", is_("div", id="thumbs")), ("//", is_("img")))
+    found = CLASSIFIED_DETAIL.select(parse_html(html))
     return {
-        "times": times,
-        "desc": " ".join(direct_texts(find(doc, ("//", is_("section", id="postingbody"))))),
-        "title_main": first_text(find(doc, ("//", is_("span", id="titletextonly")))),
-        "title_suffix": first_text(find(doc, ("//", is_("span", cls="postingtitletext")), ("/", is_("small")))),
-        "info_text": first_text(find(infos, ("//", is_("p", cls="postinginfo")))),
-        "price": first_text(find(doc, ("//", is_("section", cls="body")), ("//", is_("span", cls="price")))),
-        "lat_text": next((m.attrs["data-latitude"] for m in maps if "data-latitude" in m.attrs), None),
-        "lon_text": next((m.attrs["data-longitude"] for m in maps if "data-longitude" in m.attrs), None),
-        "attrs": [" ".join(str(t) for t in span.all_texts()) for span in spans],
-        "image_urls": [img.first_attr("src") for img in thumbs],
+        "times": attributes(found["time"], "datetime"),
+        "desc": " ".join(texts(found["desc"])),
+        "title_main": first(texts(found["title_main"])),
+        "title_suffix": first(texts(found["title_suffix"])),
+        "info_text": first(texts(found["info"])),
+        "price": first(texts(found["price"])),
+        "lat_text": first(attributes(found["map"], "data-latitude")),
+        "lon_text": first(attributes(found["map"], "data-longitude")),
+        "attrs": [" ".join(span.all_texts()) for span in found["attr"]],
+        "image_urls": [img.attrs.get("src") for img in found["image"]],
     }
 
 
 def page_times(html: str | None) -> list[str]:
     """``datetime`` attribute texts of every ``time`` element."""
-    return [t.attrs["datetime"] for t in find(parse_html(html), ("//", is_("time"))) if "datetime" in t.attrs]
+    return attributes(TIMES.select(parse_html(html))["time"], "datetime")
 
 
 def owner_detail(html: str | None) -> dict:
     """Raw listing fields of an owner-layout detail page."""
-    doc = parse_html(html)
-    managed = find(doc, ("//", is_("div", cls="managed")))
-    parts = [str(t) for m in managed for child in m.elements() if child.tag != "h3" for t in child.texts()]
-    galleries = find(doc, ("//", is_("div", cls="thumbnail-gallery")))
-    listing_id = None
-    for gallery in galleries:
-        first_div = next((c for c in gallery.elements() if c.tag == "div"), None)
-        if first_div is not None and "data-listing" in first_div.attrs:
-            listing_id = first_div.attrs["data-listing"]
-            break
+    found = OWNER_DETAIL.select(parse_html(html))
+    first_divs = [next((c for c in gallery.elements() if c.tag == "div"), None) for gallery in found["gallery"]]
     return {
-        "desc": " ".join(parts),
-        "title": first_text(find(doc, ("//", is_("title")))),
-        "id": listing_id,
-        "listedby": first_text(find(doc, ("//", is_("div", cls="listing-owner-name")))),
+        "desc": " ".join(texts([child for node in found["desc"] for child in node.elements() if child.tag != "h3"])),
+        "title": first(texts(found["title"])),
+        "id": first(attributes([div for div in first_divs if div], "data-listing")),
+        "listedby": first(texts(found["listedby"])),
     }
 
 
 def newsletter_props(html: str | None):
     """The (entity-decoded) ``data-react-props`` attribute of the first ``div`` that has one."""
-    return next((d.attrs["data-react-props"] for d in find(parse_html(html), ("//", has("div", "data-react-props")))), None)
+    return first(attributes(NEWSLETTER.select(parse_html(html))["props"], "data-react-props"))
 
 
 def dead_page(html: str | None) -> bool:
     """A removed-posting box inside the body section, or a '404 error' paragraph text in any letter case."""
-    doc = parse_html(html)
-    if find(doc, ("//", is_("section", cls="body")), ("//", is_("div", cls="removed"))):
-        return True
-    bodies = find(doc, ("//", is_("body"))) or [doc]
-    return any("404 error" in str(t).lower() for p in find(bodies, ("//", is_("p"))) for t in p.texts())
+    found = SWEPT.select(parse_html(html))
+    paragraphs = found["body_paragraph"] if found["body"] else found["paragraph"]
+    return bool(found["removed"]) or any("404 error" in text.lower() for text in texts(paragraphs))
 
 
 def index_anchor_hrefs(html: str | None, layout: str) -> list[str]:
     """hrefs of every ``a`` inside result rows (classified) or listing headers (owner)."""
-    doc = parse_html(html)
-    if layout == "owner":
-        scopes = find(doc, ("//", has("section", "data-highlight-map-id")), ("/", is_("header", cls="listing-header")))
-    else:
-        scopes = find(doc, ("//", is_("div", cls="content")), ("//", is_("li", cls="result-row")))
-    return [a.attrs["href"] for a in find(scopes, ("//", is_("a"))) if "href" in a.attrs]
+    selectors, name = (OWNER_INDEX, "card_link") if layout == "owner" else (CLASSIFIED_INDEX, "row_link")
+    return attributes(selectors.select(parse_html(html))[name], "href")

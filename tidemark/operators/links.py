@@ -38,13 +38,6 @@ def cut_nearby_arrays(index: DataFrame) -> DataFrame:
     return index.withColumn("kept", F.when(stop == 0, F.col("links")).otherwise(F.slice("links", 1, stop - 1)))
 
 
-def explode_links(pages: DataFrame, column: str = "links") -> DataFrame:
-    """Link rows of index pages: page keys, pos, pid, href and resolved url."""
-    rows = pages.select(*PAGE, "capture_id", F.explode(column).alias("l"))
-    return rows.select(*PAGE, "capture_id", F.col("l.pos").alias("pos"), F.col("l.pid").alias("pid"),
-                       F.col("l.href").alias("href"), F.col("l.url").alias("url"))
-
-
 def sequence_links(pages: DataFrame, stop_on_empty: bool) -> DataFrame:
     """Number each scope's links across walked pages.
 
@@ -53,22 +46,19 @@ def sequence_links(pages: DataFrame, stop_on_empty: bool) -> DataFrame:
     captured page; the walk moves on only to the next page number, only if it
     was captured and the current page has a next link (and, with
     ``stop_on_empty``, still has rows).  ``seq`` counts walked links from 1.
-    The window runs over page rows of one scope and run, never over links.
+    The window runs over page numbers and link counts only; the links stay with
+    their pages, to which the offsets are joined.
     """
+    pages = pages.select(*PAGE, "kept", "next_url").checkpoint()
     w = Window.partitionBy(*SCOPE).orderBy("page_no")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    n = F.size("kept")
-    stop_after = F.col("next_url").isNull()
-    if stop_on_empty:
-        stop_after = stop_after | (n == 0)
+    counts = pages.select(*PAGE, F.size("kept").alias("_n"), F.col("next_url").isNull().alias("_last"))
+    stop_after = F.col("_last") | (F.col("_n") == 0) if stop_on_empty else F.col("_last")
     broken = (F.col("page_no") != F.lag("page_no").over(w) + 1) | F.lag(stop_after).over(w)
-    walked = pages.select(*PAGE, "kept", "next_url").withColumn("_broken", F.coalesce(broken, F.lit(False)))
-    walked = walked.withColumn("_cut", F.max(F.col("_broken").cast("int")).over(upto)).withColumn(
-        "_offset", F.coalesce(F.sum(F.size("kept")).over(before), F.lit(0))
-    )
-    walked = walked.where(F.col("_cut") == 0)
-    rows = walked.select(*PAGE, "_offset", F.posexplode("kept").alias("i", "l"))
+    walked = counts.withColumn("_broken", F.coalesce(broken, F.lit(False)).cast("int")).select(
+        *PAGE, F.max("_broken").over(upto).alias("_cut"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rows = pages.join(walked.where("_cut = 0"), PAGE).select(*PAGE, "_offset", F.posexplode("kept").alias("i", "l"))
     return rows.select(
         *SCOPE, (F.col("_offset") + F.col("i") + 1).cast("int").alias("seq"), "page_no",
         F.col("l.pos").alias("pos"), F.col("l.pid").alias("pid"), F.col("l.url").alias("url"),

@@ -242,12 +242,8 @@ def sequence_links(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_pages(spark: SparkSession, root: str) -> DataFrame:
     """Sequenced links (classified and owner) left-joined to their lowest-id usable detail capture."""
-    cls = L.attach_pages(classified_sequence(spark, root), classified_detail_rows(spark, root).select(
-        "capture_id", "source", "run_ts", "request_url"))
-    own = L.attach_pages(owner_sequence(spark, root), owner_detail_rows(spark, root).select(
-        "capture_id", "source", "run_ts", "request_url"))
-    cols = ["source", "run_ts", "scope", "seq", "url", "capture_id"]
-    return cls.select(*cols).unionByName(own.select(*cols))
+    details = usable_captures(spark, root, ["detail"]).select("capture_id", "source", "run_ts", "request_url")
+    return L.attach_pages(sequence_links(spark, root), details).select("source", "run_ts", "scope", "seq", "url", "capture_id")
 
 
 def _time_state_before(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
@@ -256,7 +252,7 @@ def _time_state_before(spark: SparkSession, root: str, runs: DataFrame) -> DataF
 
 def take_until_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Per scope and run, detail rows before the first dateless, missing or older-than-saved one."""
-    rows = classified_attached(spark, root)
+    rows = classified_attached(spark, root).checkpoint()
     state = _time_state_before(spark, root, rows)
     return L.take_until_watermark(rows, state).select("source", "run_ts", "scope", "seq", "link", "updated")
 
@@ -268,7 +264,7 @@ def head_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_links(spark: SparkSession, root: str) -> DataFrame:
     """One row per canonical listing URL per source and run among watermark-kept rows."""
-    rows = classified_attached(spark, root)
+    rows = classified_attached(spark, root).checkpoint()
     kept = L.take_until_watermark(rows, _time_state_before(spark, root, rows))
     return L.distinct_links(kept).select("source", "run_ts", "canonical_url", "scope", "seq")
 

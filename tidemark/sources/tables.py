@@ -63,7 +63,12 @@ def usable_captures(spark: SparkSession, root: str, kinds, sources=None) -> Data
 def load_captures(spark: SparkSession, root: str) -> DataFrame:
     """All captures, one row per ``capture_id``, labelled usable, blocked or failed.
 
-    Late rows are kept: arrival time never decides what a run contains.
+    Copies are found by their place in the files, so that only ids are shuffled, and page bodies only
+    where the repeated captures are too many to broadcast.  Late rows are kept: arrival time never
+    decides what a run contains.
     """
-    df = read_table(spark, root, "captures").dropDuplicates(["capture_id"])
-    return df.withColumn("outcome", outcome(F.col("status"), F.col("html")))
+    captures = read_table(spark, root, "captures")
+    placed = captures.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    repeated = placed.groupBy("capture_id").agg(F.count("*").alias("_n"), F.min("_place").alias("_first")).where("_n > 1").drop("_n")
+    kept = placed.join(repeated, "capture_id", "left").where("_first is null or _place = _first")
+    return kept.select(*captures.columns, outcome(F.col("status"), F.col("html")).alias("outcome"))
