@@ -24,12 +24,6 @@ def indexed_links(catalog_index: DataFrame, catalog: DataFrame) -> DataFrame:
     return score.join(catalog.select("shard", "id", "link"), ["shard", "id"])
 
 
-def newest_cursor(marks: DataFrame) -> DataFrame:
-    """The newest saved cursor of each source: (source, run_id, shard, id)."""
-    best = marks.groupBy("source").agg(F.max_by(F.struct("run_id", "shard", "id"), "run_id").alias("c"))
-    return best.select("source", "c.run_id", "c.shard", "c.id")
-
-
 def cyclic_head(keys: DataFrame, cursor: tuple | None, n: int) -> DataFrame:
     """The first ``n`` keys in cyclic order after ``cursor`` (a (shard, id) pair or None), ``seq`` from 1.
 

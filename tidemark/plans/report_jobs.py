@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedupe import near_duplicate_groups
 from tidemark.functions.text import post_id, price_amount
 from tidemark.functions.urls import listing_area, listing_category, listing_site
+from tidemark.operators.spam import score_spam
 from tidemark.sources.tables import CLASSIFIED_SOURCES, read_table
 
 # Relative standard error of the distinct-listing estimate.
@@ -69,7 +70,7 @@ def price_summary_by_area(spark: SparkSession, root: str) -> DataFrame:
     latest = (
         feed.where(F.col("post_id").isNotNull())
         .groupBy("source", "post_id")
-        .agg(F.max_by(F.struct("link", "price"), F.struct("updated", "run_id")).alias("r"))
+        .agg(F.max(F.struct("updated", "run_id", "link", "price")).alias("r"))
         .select("source", "post_id", "r.link", "r.price")
     )
     rows = _priced(latest)
@@ -105,6 +106,12 @@ def scope_freshness(spark: SparkSession, root: str) -> DataFrame:
     return both.select("source", "scope", "last_watermark", "last_capture", lag.alias("lag_s"))
 
 
+
+def spam_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each listing is spam, by what readers said of others."""
+    return score_spam(read_table(spark, root, "feed_listings"), read_table(spark, root, "listing_reviews"))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views) stating what some of the jobs above return.
 LISTING_LIFECYCLE_SQL = r"""
 WITH f AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(link, '/(\d+)\.html', 1), '') AS BIGINT) AS post_id FROM feed_listings)

@@ -90,8 +90,8 @@ def archive_old_runs(spark: SparkSession, root: str, capacity_kb: int = DEFAULT_
     """Pack each selected source's old runs into one compressed archive '<first>..<last>'.
 
     The archive is written and its row count checked against the source rows.
-    Only then follow a version of the listings without the archived runs and an
-    inventory that marks them archived.
+    Only then follows an inventory that marks the runs archived, through which
+    readers of the listings no longer see them; other runs are not touched.
     """
     run_log = read_table(spark, root, "run_log")
     plan = retention_plan_of(run_log, capacity_kb).withColumn(
@@ -104,12 +104,10 @@ def archive_old_runs(spark: SparkSession, root: str, capacity_kb: int = DEFAULT_
     rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("source", "archive_name").parquet(
         f"{out_root}/archives"
     )
-    expected = rows.count()
+    expected = feed.select("source", "run_id").join(chosen, ["source", "run_id"]).count()
     stored = spark.read.schema(rows.schema).parquet(f"{out_root}/archives").count()
     if stored != expected:
         raise RuntimeError(f"archive holds {stored} rows, expected {expected}; originals kept")
-    left = feed.join(chosen.select("source", "run_id"), ["source", "run_id"], "left_anti")
-    left.write.mode("errorifexists").partitionBy("source").parquet(f"{out_root}/listings")
     archived = chosen.select("source", "run_id", F.lit("archived").alias("new_status"))
     inventory = run_log.join(archived, ["source", "run_id"], "left").select(
         "source", "run_id", "run_ts", F.coalesce("new_status", "status").alias("status"), "size_kb"

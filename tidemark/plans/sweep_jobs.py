@@ -9,13 +9,11 @@ from tidemark.functions.times import run_id
 from tidemark.operators import extract as X
 from tidemark.operators import sweep as SW
 from tidemark.operators.ranking import global_positions
+from tidemark.plans.catalog_jobs import CATALOG_TABLES, SHARDS, read_catalog, write_catalog
 from tidemark.session import new_job_dir
 from tidemark.sources import feed as FS
 from tidemark.sources.tables import read_table, usable_captures
 
-SHARDS = range(11)
-CATALOG_TABLES = ("catalog_records", "catalog_index")
-
 
 def _indexed(spark: SparkSession, root: str) -> DataFrame:
     return SW.indexed_links(read_table(spark, root, "catalog_index"), read_table(spark, root, "catalog_records"))
@@ -112,21 +110,10 @@ def advance_sweep_state(spark: SparkSession, root: str) -> DataFrame:
     return sweep_fold(spark, root).where(F.col("kind") == "cursor").select("run_id", "shard", "id")
 
 
-def write_catalog(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> None:
-    """A catalog version without ``keys`` in ``out_root``: only the shards that lose a key are written."""
+def purge_catalog(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> None:
+    """A catalog version without ``keys`` in ``out_root``."""
     keys = keys.select("shard", "id").distinct().checkpoint()
-    shards = keys.select("shard").distinct()
-    for name in CATALOG_TABLES:
-        touched = read_table(spark, root, name).join(shards, "shard", "left_semi")
-        SW.purge(touched, keys).write.mode("errorifexists").partitionBy("shard").parquet(f"{out_root}/{name}")
-    shards.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/shards")
-
-
-def read_catalog(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
-    """A catalog table as written in ``out_root``, with the untouched shards of ``root``."""
-    untouched = read_table(spark, root, name).join(spark.read.schema("shard int").parquet(f"{out_root}/shards"), "shard", "left_anti")
-    written = spark.read.schema(untouched.schema).parquet(f"{out_root}/{name}")
-    return untouched.unionByName(written)
+    write_catalog({name: SW.purge(read_table(spark, root, name), keys) for name in CATALOG_TABLES}, keys.select("shard").distinct(), out_root)
 
 
 def dead_listing_sweep(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -140,7 +127,7 @@ def dead_listing_sweep(spark: SparkSession, root: str, out_root: str | None = No
     cursors = fold.where(F.col("kind") == "cursor").select(F.lit("sweeper").alias("source"), "run_id", "shard", "id")
     FS.write_state(cursors, out_root, "sweep")
     purged = fold.where(F.col("kind") == "purge").select("run_id", "shard", "id", "link")
-    write_catalog(spark, root, purged, out_root)
+    purge_catalog(spark, root, purged, out_root)
     SW.dead_by_shard(purged).write.mode("errorifexists").parquet(f"{out_root}/dead_by_shard")
     return purged
 
@@ -154,7 +141,7 @@ def purge_dead(spark: SparkSession, root: str, out_root: str | None = None) -> D
     newest = fold.where(F.col("kind") == "cursor").agg(F.max("run_id").alias("run_id"))
     keys = fold.where(F.col("kind") == "purge").select("run_id", "shard", "id").join(newest, "run_id", "left_semi")
     out_root = out_root or new_job_dir(spark, "purge_dead")
-    write_catalog(spark, root, keys, out_root)
+    purge_catalog(spark, root, keys, out_root)
     return read_catalog(spark, root, out_root, "catalog_index").select("shard", "index_name", "id", "score")
 
 

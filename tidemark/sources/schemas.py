@@ -31,6 +31,7 @@ CATALOG_RECORDS = _struct(("id", S), ("shard", I), ("link", S), ("title", S), ("
 CATALOG_INDEX = _struct(("shard", I), ("index_name", S), ("id", S), ("score", D))
 GAZETTEER = _struct(("line_no", L), ("line", S))
 SAVED_SEARCHES = _struct(("search_id", L), ("source", S), ("url", S), ("created_at", TS))
+LISTING_REVIEWS = _struct(("review_id", L), ("link", S), ("verdict", S), ("reviewed_at", TS))
 POSTAL_CENTROIDS = _struct(("postal", S), ("lat", D), ("lon", D))
 
 TABLES = {
@@ -46,6 +47,7 @@ TABLES = {
     "gazetteer": GAZETTEER,
     "saved_searches": SAVED_SEARCHES,
     "postal_centroids": POSTAL_CENTROIDS,
+    "listing_reviews": LISTING_REVIEWS,
 }
 
 # Kinds of state the ingest and sweep jobs save, and the table holding each.
