@@ -20,6 +20,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """The session with the settings the operators rely on."""
     session.ready(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark
 
 

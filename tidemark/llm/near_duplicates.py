@@ -40,10 +40,13 @@ STEPS = 2
 # Members of a node that are all compared with each other.
 SMALL_NODE = 16
 
-# Equal tokens below which a pair is not looked at more closely.  Pairs at 75 percent have 24 of 32
-# on average; one in a million has fewer than this.
+# Equal tokens below which a pair that met in a tree is not looked at more closely.  Pairs at 75 percent
+# have 24 of 32 on average; one in a million has fewer than this.
 LEAST_EQUAL = 12
 
+# Bytes of shingles that one task holds to compare them.
+BLOCK_BYTES = 16_000_000
+
 MULTIPLIERS = np.random.default_rng(20_11).integers(1, 2**63, TOKENS, dtype=np.uint64) * 2 + 1
 
 
@@ -85,29 +88,39 @@ def deeper_token(place: int) -> Column:
     return token((F.col("tree") + place * (2 * F.col("tree") + 1)) % TOKENS)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap by at least ``percent`` of their union."""
-    names = {"name": "{}", "tokens": "{}_tokens", "shingles": "{}_shingles"}
-
-    def side(table: DataFrame, end: str) -> DataFrame:
-        return table.select([F.col(c).alias(names[c].format(end)) for c in table.columns if c in names])
+def resembling(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) with enough minwise tokens in common to look at their full sets."""
+    def side(end: str) -> DataFrame:
+        return classes.select(F.col("name").alias(end), F.col("tokens").alias(f"{end}_tokens"))
 
     def alike(batch: pa.RecordBatch) -> dict[str, object]:
         tokens = [np.frombuffer(b"".join(batch.column(f"{x}_tokens").to_pylist()), "<u4").reshape(-1, TOKENS) for x in "ab"]
         return {"a": batch.column("a"), "b": batch.column("b"), "ok": (tokens[0] == tokens[1]).sum(axis=1) >= LEAST_EQUAL}
 
-    def overlap(batch: pa.RecordBatch) -> dict[str, object]:
+    return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), alike, "a long, b long, ok boolean").where("ok").select("a", "b")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets overlap by at least ``percent`` of their union.
+
+    Pairs are dealt into blocks by ``b``, and each block gets every set that it needs once, so a text
+    with thousands of near copies is not sent along with each of them.
+    """
+    blocks = 1 + (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BLOCK_BYTES
+    pairs = pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks))).checkpoint()
+    needed = pairs.select(F.col("block").alias("for_block"), F.explode(F.array("a", "b")).alias("name")).distinct().join(sets, "name")
+
+    def overlap(pairs: pa.Table, needed: pa.Table) -> pa.Table:
+        shingles = {name: np.frombuffer(x, np.uint64) for name, x in zip(needed["name"].to_pylist(), needed["shingles"].to_pylist())}
         ok = []
-        for a, b in zip(*(batch.column(f"{x}_shingles").to_pylist() for x in "ab")):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            a, b = shingles[a], shingles[b]
+            # Sets of too different a size cannot overlap enough.
+            both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
             ok.append(100 * both >= percent * (len(a) + len(b) - both))
-        return {"a": batch.column("a"), "b": batch.column("b"), "ok": ok}
+        return pairs.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    schema = "a long, b long, ok boolean"
-    tokens = classes.select("name", "tokens")
-    near = map_arrow(pairs.join(side(tokens, "a"), "a").join(side(tokens, "b"), "b"), alike, schema).where("ok").select("a", "b")
-    return map_arrow(near.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), overlap, schema).where("ok").select("a", "b").checkpoint()
+    return pairs.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(overlap, "a long, b long").checkpoint()
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -115,22 +128,24 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``documents``.
+    """(doc_id, n_shingles, component_id, kept, document_key) for every row of ``documents``.
 
     Two documents are linked if their sets of five-word shingles overlap by at least ``percent`` of
     their union; a text of fewer words is one shingle.  ``component_id`` is the smallest id that
     links lead to, and ``kept`` marks the document of that id.  Null, empty and blank texts have no
     shingles and are linked with nothing.  A row without an id links nothing either, has no
     component and is kept.  Rows that share an id are looked up by their own texts, and all rows
-    with a component's smallest id are kept.  Other columns are ignored.
+    with a component's smallest id are kept.  ``document_key`` is ``xxhash64(doc_id, text)``, to find the
+    document again.  Other columns are ignored.
     """
     def describe(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingles(x) for x in utf8(batch.column("text"))]
-        return {"doc_id": batch.column("doc_id"), "n_shingles": [len(x) for x in sets], "name": [set_name(x) for x in sets],
+        return {"doc_id": batch.column("doc_id"), "document_key": batch.column("document_key"), "n_shingles": [len(x) for x in sets], "name": [set_name(x) for x in sets],
                 "tokens": [minwise_tokens(x) for x in sets]}
 
     texts = documents.select("doc_id", "text")
-    described = stored(map_arrow(texts, describe, "doc_id long, n_shingles long, name long, tokens binary"), "near_duplicates")
+    keyed = texts.withColumn("document_key", F.xxhash64("doc_id", "text"))
+    described = stored(map_arrow(keyed, describe, "doc_id long, document_key long, n_shingles long, name long, tokens binary"), "near_duplicates")
     classes = (described.where("n_shingles > 0 and doc_id is not null")
                .groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")))
     classes = stored(classes, "near_duplicates")
@@ -153,7 +168,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = map_arrow(texts.join(active, "doc_id", "left_semi"), full_sets, "name long, shingles binary")
     sets = stored(sets.dropDuplicates(["name"]), "near_duplicates")
 
-    links = confirmed(distinct_pairs(level.select(F.col("pivot").alias("a"), F.col("name").alias("b"))), classes, sets, percent)
+    links = distinct_pairs(level.select(F.col("pivot").alias("a"), F.col("name").alias("b")))
+    links = confirmed(resembling(links, classes), sets, percent)
     groups = connected_components(links).checkpoint()
 
     def with_groups(nodes: DataFrame) -> DataFrame:
@@ -178,7 +194,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             break
         next_nodes = F.explode(F.array(*[F.xxhash64("node", deeper_token(step * BRANCHES + i + 1)) for i in range(BRANCHES)]))
         nodes = large.join(classes.select("name", "tokens"), "name").select("tree", next_nodes.alias("node"), "name", "group")
-    links = links.union(confirmed(found.distinct(), classes, sets, percent))
+    links = links.union(confirmed(resembling(found.distinct(), classes), sets, percent))
     groups = connected_components(links).checkpoint()
 
     def members(batch: pa.RecordBatch) -> dict[str, object]:
@@ -192,7 +208,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     if not left.isEmpty():
         exploded = map_arrow(sets.join(left, "name"), members, "name long, group long, size long, member long")
         more = overlap_candidates(stored(exploded, "near_duplicates"), percent)
-        groups = connected_components(links.union(confirmed(more, classes, sets, percent)))
+        groups = connected_components(links.union(confirmed(more, sets, percent)))
     groups = groups.withColumnRenamed("node", "name")
 
     named = classes.join(groups, "name", "left").select("name", "doc_id", F.coalesce("component", "name").alias("component"))
@@ -201,4 +217,4 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     linked = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), linked)
     return (described.join(named, "name", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"), "document_key"))

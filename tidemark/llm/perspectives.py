@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Turns rendered in one row: a longer dialogue continues in further parts, so none has to fit a task.
-PART_TURNS = 512
-
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -24,7 +21,7 @@ def rendered(turns: Column, speaker: Column) -> Column:
     """Each turn as (head, body, learnt); what the speaker says is learnt, closing marker included."""
     def one(turn: Column) -> Column:
         own = turn["name"] == speaker
-        role = F.when(own, "assistant").when(turn["name"] == "system", "system").otherwise(F.concat(F.lit("user name="), turn["name"]))
+        role = F.when(own, "assistant").when(turn["name"] == "system", "system").otherwise(F.concat(F.lit("user name="), F.url_encode(turn["name"])))
         return F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("head"), F.concat(turn["text"], F.lit(f"{END}\n")).alias("body"), own.alias("learnt"))
 
     return F.transform(turns, one)
@@ -42,21 +39,22 @@ def learnt_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, nothing, add, lambda state: state["spans"])
 
 
-def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(conversations: DataFrame, part_turns: int | None = None) -> DataFrame:
     """(conv_id, speaker, part, n_turns, text, learnt) for every participant of every dialogue.
 
     ``role`` names who speaks; ``system`` is an instruction to all, not a participant.  ``text``
-    holds the turns in order, and ``learnt`` the character spans that count for the loss.  Turns
-    ``part * part_turns`` and up are in that ``part``; a part in which the speaker is silent has no
-    spans.  A null role speaks as "unknown" and a null text is empty.  Repeated rows are one turn, and
+    holds the turns in order, with names encoded as in URLs, and ``learnt`` the character spans that count
+    for the loss.  There is one ``part``, 0, unless ``part_turns`` is set: turns ``part * part_turns`` and up
+    are then in that part, and one in which the speaker is silent has no spans.  A null role speaks as "unknown" and a null text is empty.  Repeated rows are one turn, and
     different rows with one turn number follow each other by name and text.  Rows without a conv_id
     or turn belong to no place in a dialogue and are left out, as are dialogues without
     participants.  Other columns are ignored.
     """
-    name = F.regexp_replace(F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown")), r"\s+", "_")
+    name = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown"))
+    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("long")
     turns = conversations.where("conv_id is not null and turn is not null").select(
-        "conv_id", F.floor(F.col("turn") / part_turns).alias("part"),
-        F.struct("turn", safe(name).alias("name"), safe(F.coalesce("text", F.lit(""))).alias("text")).alias("x"))
+        "conv_id", part.alias("part"),
+        F.struct("turn", name.alias("name"), safe(F.coalesce("text", F.lit(""))).alias("text")).alias("x"))
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("x")).alias("turns"))
     speakers = (parts.select("conv_id", F.explode(F.array_distinct(F.col("turns.name"))).alias("speaker"))
                 .where("speaker != 'system'").distinct())

@@ -65,13 +65,13 @@ def common_lines(measured: DataFrame, max_host_share: float, min_documents: int)
     """(host, line, first) of the lines that too many of a host's texts share.
 
     Exact copies of a text count once: they are copies, not documents with a common line.
-    ``first`` is the first row with the line.
+    ``first`` is the place, by id and then text, of the first document with the line.
     """
-    texts = measured.groupBy("host", "text_hash").agg(F.min("row").alias("row"))
+    texts = measured.groupBy("host", "text_hash").agg(F.min("row").alias("row"), F.min("place").alias("earliest"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("n_texts"))
-    return (measured.join(texts.select("row"), "row", "left_semi")
-            .select("host", "row", F.explode("lines").alias("line"))
-            .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    return (measured.join(texts.select("row", "earliest"), "row")
+            .select("host", "earliest", F.explode("lines").alias("line"))
+            .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("earliest").alias("first"))
             .where(F.col("n") >= min_documents)
             .join(hosts, "host").where(F.col("n") > F.col("n_texts") * max_host_share)
             .select("host", "line", "first"))
@@ -90,7 +90,7 @@ def apply_quality_rules(
     ``source`` is a document's host.  A normalised line (lower-case ASCII, single spaces) is common
     if more than ``max_host_share`` of the host's different texts have it, and at least
     ``min_line_documents`` of them.  Common lines are taken out of every document but the first
-    that has them.  A document is kept if it passes the word rules and at least ``min_left_share``
+    that has them, by id (null last) and then by a hash of the text.  A document is kept if it passes the word rules and at least ``min_left_share``
     of its words are left.  Null and empty texts have no words and fail.  Documents without a host
     form one host of their own.  Repeated rows get a row each; other columns are ignored.
     ``document_key`` is ``xxhash64(doc_id, text)``, to find the document again.
@@ -102,10 +102,11 @@ def apply_quality_rules(
     named = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("document_key"), F.coalesce("source", F.lit("")).alias("host"), "text")
     schema = "row long, doc_id long, document_key long, host string, " + ", ".join(f"{k} {v}" for k, v in MEASURES.items())
     measured = stored(map_arrow(named, rows, schema), "quality_rules")
-    taken_out = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
-                 .select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+    measured = measured.withColumn("place", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "text_hash"))
+    taken_out = (measured.select("row", "host", "place", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+                 .select("row", "host", "place", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
                  .join(common_lines(measured, max_host_share, min_line_documents), ["host", "line"])
-                 .where(F.col("row") != F.col("first"))
+                 .where(F.col("place") != F.col("first"))
                  .groupBy("row").agg(F.sum("words").alias("n_common_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     common = F.coalesce("n_common_words", F.lit(0))

@@ -96,7 +96,7 @@ def encode_pretokens(words: DataFrame, pieces: DataFrame, model_file: str) -> Da
         return {"word": given, "ids": [known or library_ids(word, model_file) for word, known in zip(given, batch.column("ids").to_pylist())]}
 
     # Characters without a piece become bytes, which the library knows how to write.
-    encoded = words.join(path.select("word", ids), "word", "left")
+    encoded = stored(words.join(path.select("word", ids), "word", "left"), "sentence_pieces")
     return encoded.where("ids is not null").unionByName(map_arrow(encoded.where("ids is null"), rest, "word string, ids array<int>"))
 
 
