@@ -21,6 +21,12 @@ from tidemark.llm.quality_rules import apply_quality_rules
 WORD_TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
+def without(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents that ``judged`` does not reject, found by id and text."""
+    rejected = judged.where("not kept").select("document_key").distinct()
+    return docs.join(rejected, F.xxhash64(docs["doc_id"], docs["text"]) == rejected["document_key"], "left_anti")
+
+
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the ranking model learnt from the labels takes for good."""
     labels = read(spark, sf_dir, "labels")
@@ -30,8 +36,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and are not made of lines their whole source shares."""
     prepare(spark)
-    rejected = apply_quality_rules(docs).where("not kept").select("document_key").distinct()
-    return docs.join(rejected, F.xxhash64(docs["doc_id"], docs["text"]) == rejected["document_key"], "left_anti")
+    return without(docs, apply_quality_rules(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     prepare(spark)
-    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicate_groups(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
