@@ -108,7 +108,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     blocks = 1 + (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BLOCK_BYTES
     pairs = pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks))).checkpoint()
-    needed = pairs.select(F.col("block").alias("for_block"), F.explode(F.array("a", "b")).alias("name")).distinct().join(sets, "name")
+    a, b = (pairs.select(F.col("block").alias("for_block"), F.col(end).alias("name")).distinct() for end in "ab")
+    needed = a.union(b).distinct().join(sets, "name")
 
     def overlap(pairs: pa.Table, needed: pa.Table) -> pa.Table:
         shingles = {name: np.frombuffer(x, np.uint64) for name, x in zip(needed["name"].to_pylist(), needed["shingles"].to_pylist())}
