@@ -105,3 +105,12 @@ def test_deeply_nested_pages_are_read_in_linear_time():
     start = time.process_time()
     H.classified_detail("<div>" * 20_000 + "<li>" * 5_000 + "</p>" * 20_000)
     assert time.process_time() - start < 5
+
+
+def test_pages_are_selected_by_rules(spark):
+    from tidemark.operators.extract import select_html
+
+    pages = spark.createDataFrame([(1, "https://x.example/", '<ul class="a"><li id="1">one<b>!</b></li><li>two</li></ul>'), (1, "https://x.example/", None), (2, None, None)],
+                                  "capture_id long, url string, html string").where("html is not null or capture_id = 2").selectExpr("*", "url as request_url")
+    rows = select_html(pages, {"item": "//ul[class=a]/li", "id": "//li@id"}).orderBy("capture_id").collect()
+    assert [(r.capture_id, r.item, r.id) for r in rows] == [(1, ["one", "two"], ["1"]), (2, [], [])]

@@ -72,6 +72,23 @@ def map_pages(pages: DataFrame, fields: T.StructType, rule: Callable[[str | None
     return src.mapInPandas(run, schema)
 
 
+def select_html(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """The page keys and, for each rule, an array of what it selects on the page, in document order.
+
+    A rule is a selector (see :class:`tidemark.functions.html.Selectors`) for the direct texts of its
+    elements, or a selector followed by ``@name`` for that attribute's values.  All rules are filled in one
+    walk of a page; a null body selects nothing.
+    """
+    parts = {name: rule.partition("@") for name, rule in rules.items()}
+    selectors = H.Selectors({name: path for name, (path, _, _) in parts.items()})
+
+    def rule(html: str | None, base: str | None) -> dict:
+        found = selectors.select(H.parse_html(html))
+        return {name: H.attributes(found[name], attribute) if attribute else H.texts(found[name]) for name, (_, _, attribute) in parts.items()}
+
+    return _dedupe(map_pages(pages, T.StructType([T.StructField(name, T.ArrayType(S)) for name in rules]), rule))
+
+
 def _dedupe(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["capture_id"])
 
