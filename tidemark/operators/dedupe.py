@@ -9,11 +9,13 @@ are joined exactly, by their rarest shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
-from tidemark.operators.overlap import overlap_candidates
+from tidemark.operators.overlap import overlap_links
 
 SHINGLE_WORDS = 5
 HASHES = 32
@@ -56,16 +58,22 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return near.union(large).distinct()
 
 
-def pairs_in_large_bands(shared: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """(a, b) of texts in large bands that ``links`` do not join and that may overlap enough."""
+def links_in_large_bands(shared: DataFrame, sets: DataFrame, links: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(a, b) that join the texts of large bands which ``links`` leave apart, though they overlap enough."""
     groups = connected_components(links).withColumnRenamed("node", "norm")
     large = shared.where(F.col("n") > SMALL_BAND).join(groups, "norm", "left").select("band", "norm", F.xxhash64(F.coalesce("component", "norm")).alias("group"))
     mixed = large.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = large.join(mixed, "band", "left_semi").select("norm", "group").distinct()
     members = sets.join(left, "norm").select(F.xxhash64("norm").alias("name"), "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("member"))
     a, b = (sets.select(F.xxhash64("norm").alias(x), F.col("norm").alias(f"norm_{x}")) for x in "ab")
-    pairs = overlap_candidates(members.checkpoint(), LEAST_PERCENT)
-    return pairs.join(a, "a").join(b, "b").select(F.col("norm_a").alias("a"), F.col("norm_b").alias("b"))
+
+    def texts(pairs: DataFrame) -> DataFrame:
+        return pairs.join(a, "a").join(b, "b").select(F.col("norm_a").alias("a"), F.col("norm_b").alias("b"))
+
+    def confirmed_names(pairs: DataFrame) -> DataFrame:
+        return confirmed(texts(pairs)).select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+
+    return texts(overlap_links(members.checkpoint(), LEAST_PERCENT, confirmed_names))
 
 
 def near_duplicate_groups(listings: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def near_duplicate_groups(listings: DataFrame) -> DataFrame:
 
     shared = shared_bands(sets)
     links = confirmed(candidate_pairs(shared))
-    links = links.union(confirmed(pairs_in_large_bands(shared, sets, links)))
+    links = links.union(links_in_large_bands(shared, sets, links, confirmed))
     joined = texts.join(connected_components(links).withColumnRenamed("node", "norm"), "norm", "left")
     named = joined.select("node", F.coalesce("component", "norm").alias("text"))
     groups = named.groupBy("text").agg(F.min("node").alias("group"), F.count("*").alias("group_size")).where("group_size > 1")
