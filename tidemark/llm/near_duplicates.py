@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import map_arrow, stored, utf8
 from tidemark.llm.quality_rules import hashes
 from tidemark.operators.components import connected_components
-from tidemark.operators.overlap import overlap_candidates
+from tidemark.operators.overlap import overlap_links
 
 SHINGLE_WORDS = 5
 
@@ -208,8 +208,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     left = unsettled(with_groups(large.select("tree", "node", "name"))).select("name", "group").distinct()
     if not left.isEmpty():
         exploded = map_arrow(sets.join(left, "name"), members, "name long, group long, size long, member long")
-        more = overlap_candidates(stored(exploded, "near_duplicates"), percent)
-        groups = connected_components(links.union(confirmed(more, sets, percent)))
+        more = overlap_links(stored(exploded, "near_duplicates"), percent, lambda pairs: confirmed(pairs, sets, percent))
+        groups = connected_components(links.union(more))
     groups = groups.withColumnRenamed("node", "name")
 
     named = classes.join(groups, "name", "left").select("name", "doc_id", F.coalesce("component", "name").alias("component"))
