@@ -46,11 +46,6 @@ def all_pairs(first: DataFrame, percent: int) -> DataFrame:
     return first.where("early").join(other, "member").where(fits).select(F.col("name").alias("a"), F.col("b_name").alias("b")).distinct()
 
 
-def overlap_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of all sets of different groups whose common members may be at least ``percent`` of their union."""
-    return all_pairs(rare_members(members, percent), percent)
-
-
 def overlap_links(members: DataFrame, percent: int, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) that join all sets whose common members are at least ``percent`` of their union.
 

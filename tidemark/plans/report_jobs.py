@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.comparables import comparable_prices
 from tidemark.operators.dedupe import near_duplicate_groups
-from tidemark.functions.text import post_id, price_amount
-from tidemark.functions.urls import listing_area, listing_category, listing_site
+from tidemark.functions.text import bedrooms, post_id, price_amount
+from tidemark.functions.urls import listing_area, listing_category, listing_site, url_path
 from tidemark.operators.spam import score_spam
 from tidemark.sources.tables import CLASSIFIED_SOURCES, read_table
 
@@ -93,6 +94,23 @@ def price_summary_by_area(spark: SparkSession, root: str) -> DataFrame:
                          "mean_amount", F.col("m.median_amount"))
 
 
+def compare_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each priced and placed listing against the ten nearest similar ones, to show bargains and suspicious offers.
+
+    A listing is its post id, whatever its source; its newest row counts, and rolled-back runs do not.
+    """
+    undone = read_table(spark, root, "run_log").where("status = 'rolled_back'").select("source", "run_id")
+    before_slug = F.regexp_extract(url_path(F.col("link")), r"^(.*?)/d/", 1)
+    rows = read_table(spark, root, "feed_listings").join(undone, ["source", "run_id"], "left_anti").select(
+        "updated", "run_id", "link", price_amount(F.col("price")).alias("amount"), bedrooms(F.col("attrs")).alias("bedrooms"),
+        F.col("coords.lat").alias("lat"), F.col("coords.lon").alias("lon"), post_id(F.col("link")).alias("post_id"))
+    rows = rows.where("post_id is not null and amount > 0 and lat between -90 and 90 and lon between -180 and 180")
+    newest = F.max(F.struct("updated", "run_id", "link", "amount", "bedrooms", "lat", "lon")).alias("row")
+    category = F.nullif(F.substring_index(before_slug, "/", -1), F.lit("")).alias("category")
+    listings = rows.groupBy("post_id").agg(newest).select("post_id", "row.*")
+    return comparable_prices(listings.select("post_id", "link", category, "bedrooms", "amount", "lat", "lon"))
+
+
 def scope_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per classified scope: newest saved time, newest captured run, and the lag between them in seconds."""
     marks = read_table(spark, root, "time_marks")
