@@ -196,7 +196,10 @@ def fit_trees(pages: DataFrame, sample_pages: int, practice_pages: int) -> Trees
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id", "html")).limit(sample_pages).select("html").collect()
+    # Keys are chosen first, so that only the chosen pages leave their partitions.
+    keyed = pages.where("html is not null").select(F.xxhash64("page_id", "html").alias("key"), "html")
+    chosen = keyed.select("key").orderBy("key").limit(sample_pages)
+    sample = keyed.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).select("html").collect()
     texts = sorted({text for row in sample for _, text, _ in Page(row["html"]).blocks if len(text) > 40}) or ["Nothing to read here, only a short sentence."]
     random, rows = Random(11), []
     for _ in range(practice_pages):

@@ -113,7 +113,10 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 100, k: int = 10, bre
     n = classes.count()
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = classes.select("vector").orderBy(F.xxhash64("name")).limit(SAMPLE_ROWS).toPandas()
+    # Names are chosen first, so that only the chosen vectors leave their partitions.
+    order = F.xxhash64("name").alias("order")
+    chosen = classes.select("name", order).orderBy("order").limit(SAMPLE_ROWS)
+    sample = classes.select("name", "vector").join(F.broadcast(chosen), "name").select("order", "vector").toPandas().sort_values("order")
     forest = Forest(np.stack(sample["vector"]))
 
     def strings(batch: pa.RecordBatch) -> dict[str, object]:
