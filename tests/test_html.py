@@ -86,6 +86,17 @@ def test_text_after_malformed_declarations_is_kept():
         assert H.texts(found["paragraph"]) == ["one", "two"], odd
 
 
+def test_markup_without_end_is_not_text():
+    def texts(html):
+        return [x.strip() for x in H.parse_html(html).all_texts() if x.strip()]
+
+    assert texts("<p>one</p><!-- note <p>two</p> --><p>three</p>") == ["one", "three"]
+    assert texts("<p>one</p><!-- note <p>two</p><p>three</p>") == ["one", "two", "three"]
+    for cut in ("<!-- note", "<a href='x", "<a", "</p", "<!--"):
+        assert texts(f"<p>one</p>two {cut}") == ["one", "two"]
+    assert texts("<p>1 < 2 &amp; 3") == ["1 < 2 & 3"]
+
+
 def test_selectors_fill_all_fields_in_one_walk():
     doc = H.parse_html('<div class="a"><p>1<b>x</b></p><section><p>2</p><div class="a"><p>3</p></div></section></div><p id="q">4</p>')
     found = H.Selectors({"any": "//p", "inner": "//div[class=a]//p", "child": "//div[class=a]/p", "deep": "//div//div[class]/p",

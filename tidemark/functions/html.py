@@ -84,6 +84,7 @@ class _TreeBuilder(HTMLParser):
         self.open = Counter()
         self.count = 0
         self.split_text = False
+        self.last_comment_end: int | None = None
 
     def _pop_to(self, tag: str, barrier=SCOPE_TAGS) -> None:
         if not self.open[tag]:
@@ -141,6 +142,22 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.split_text = True
 
+    # The whole text is fed at once, so markup that is still open at its end never closes.  Only the part
+    # up to the next ``>`` is then taken for markup, and what follows is read.
+    def _closed(self, end, i):
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i):
+        return self._closed(super().parse_starttag(i), i)
+
+    def parse_endtag(self, i):
+        return self._closed(super().parse_endtag(i), i)
+
+    def parse_comment(self, i, report=True):
+        if self.last_comment_end is None:
+            self.last_comment_end = self.rawdata.rfind("-->")
+        return self._closed(super().parse_comment(i, report) if i < self.last_comment_end else -1, i)
+
     def parse_html_declaration(self, i):
         """As in browsers, ``<![`` starts a comment up to the next ``>``, except for a closed CDATA section."""
         if not self.rawdata.startswith("<![", i):
