@@ -37,7 +37,9 @@ WHOLE = frozenset(("#page", "#document", "html", "body"))
 MIXED = 0.3
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-SILENT = frozenset("head script style noscript template svg math iframe object audio video canvas select option button textarea title".split())
+# Formulas stand within their sentence.
+INLINE |= frozenset("math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mpadded mfenced menclose mtable mtr mtd".split())
+SILENT = frozenset("head script style noscript template svg annotation iframe object audio video canvas select option button textarea title".split())
 
 # Tags and words in class, id and role attributes that tell parts of a page apart.
 TAGS = {tag: kind for kind, tags in enumerate("article|main|section|div|p|text|nav|header|footer|aside|form|ul ol|li|table tr td|h1 h2 h3 h4 h5 h6".split("|"), 1) for tag in tags.split()}
@@ -247,7 +249,8 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, practi
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
     ``text`` has the blocks of the article in page order, one per line, with character references
-    decoded and single spaces inside a block.  It is empty for null and empty pages and for pages
+    decoded and single spaces inside a block.  A line break (``br``) ends a block.  Formulas are text; drawings,
+    controls and what only browsers without scripts show are not.  Markup that is never closed is skipped.  It is empty for null and empty pages and for pages
     without an article.  Repeated rows and null ids get a row each; other columns are ignored.
     """
     trees = fit_trees(pages, sample_pages, practice_pages)
