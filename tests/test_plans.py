@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import newsletter_jobs, page_jobs, search_jobs, snapshot_jobs, sweep_jobs
+from tidemark.plans import newsletter_jobs, page_jobs, report_jobs, search_jobs, snapshot_jobs, sweep_jobs
 
 
 def plan_of(df) -> str:
@@ -30,3 +30,7 @@ def test_snapshot_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(snapshot_jobs.snapshot_new_since_baseline(spark, sf001))
     for schema in (part.split("\n")[0] for part in plan.split("ReadSchema:")[1:]):
         assert "desc" not in schema and "attrs" not in schema
+
+
+def test_near_duplicates_send_no_table_of_texts_whole_to_every_task(spark, sf001):
+    assert "BroadcastExchange" not in plan_of(report_jobs.near_duplicate_listings(spark, sf001))

@@ -174,6 +174,6 @@ def near_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "feed_listings")
     nodes = feed.groupBy("source", "link").agg(F.max_by("desc", "run_id").alias("desc"), F.max_by("title", "run_id").alias("title"))
     nodes = nodes.withColumn("node", F.concat_ws("|", "source", "link"))
-    out = nodes.join(near_duplicate_groups(nodes), "node")
+    out = nodes.join(near_duplicate_groups(nodes).hint("merge"), "node")
     return out.select(F.col("group").alias("group_id"), "group_size", "source", "link",
                       post_id(F.col("link")).alias("post_id"), "title")
