@@ -169,6 +169,15 @@ def test_quality_scores_on_held_out_documents(spark, session):
     assert len(nothing) == 5
 
 
+def test_quality_is_learnt_from_every_labelled_document(session):
+    # Made-up texts: the few poor ones have the last ids in the order of hashes.
+    ids = [r.id for r in session.range(12_300).orderBy(F.xxhash64("id")).collect()]
+    frame = session.createDataFrame([(i, "so so so so" if n >= 12_000 else "One, two and three.") for n, i in enumerate(ids)], "doc_id long, text string")
+    labels = session.createDataFrame([(i, int(n < 12_000)) for n, i in enumerate(ids)], "doc_id long, quality int")
+    scored = quality_model.score_quality(frame, labels)
+    assert {(r.doc_id, r.predicted) for r in scored.collect()} == {(i, int(n < 12_000)) for n, i in enumerate(ids)}
+
+
 def test_nearest_neighbours_against_all_distances(session):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(1500, 8)).round(2)
