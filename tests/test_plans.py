@@ -34,3 +34,7 @@ def test_snapshot_scan_reads_only_needed_columns(spark, sf001):
 
 def test_near_duplicates_send_no_table_of_texts_whole_to_every_task(spark, sf001):
     assert "BroadcastExchange" not in plan_of(report_jobs.near_duplicate_listings(spark, sf001))
+
+
+def test_price_comparison_sends_no_table_of_places_whole_to_every_task(spark, sf001):
+    assert "BroadcastExchange" not in plan_of(report_jobs.compare_prices(spark, sf001))

@@ -7,7 +7,9 @@ listings at one place only the first can be among anyone's nearest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.searches import EARTH_RADIUS_MILES, FIRST_LEVEL, cubes, haversine_miles
@@ -30,27 +32,32 @@ def nearest_offers(places: DataFrame, wanted: int) -> DataFrame:
     cells = places.withColumn("level", F.explode(F.sequence(F.lit(FIRST_LEVEL), F.lit(SMALLEST_LEVEL))))
     cells = cells.select("*", *[cube.alias(axis) for axis, cube in zip("xyz", cubes(F.col("lat"), F.col("lon"), F.col("level")))])
     full = cells.groupBy(*CUBE).agg(F.sum(F.size("offers")).alias("n")).where(F.col("n") >= wanted).drop("n")
-    smallest = cells.select(*PLACE, *CUBE[1:]).join(full, CUBE).groupBy(*PLACE).agg(F.max("level").alias("level"))
-    queries = places.select(*PLACE).join(smallest, PLACE, "left").withColumn("level", F.coalesce("level", F.lit(FIRST_LEVEL))).checkpoint()
+    smallest = cells.select(*PLACE, *CUBE[1:]).join(full.hint("merge"), CUBE).groupBy(*PLACE).agg(F.max("level").alias("level"))
+    queries = places.select(*PLACE).join(smallest.hint("merge"), PLACE, "left").withColumn("level", F.coalesce("level", F.lit(FIRST_LEVEL))).checkpoint()
+    of_place = ["kind", F.col("q_lat").alias("lat"), F.col("q_lon").alias("lon")]
 
-    def search(queries: DataFrame) -> DataFrame:
+    def search(queries: DataFrame, steps: list[int], within: Column) -> DataFrame:
+        """The first offers for each query in the cubes that lie so many steps from its own along each axis."""
         around = queries.withColumnsRenamed({"lat": "q_lat", "lon": "q_lon"})
         for axis, cube in zip("xyz", cubes(F.col("q_lat"), F.col("q_lon"), F.col("level"))):
-            around = around.withColumn(axis, F.explode(F.array(cube - 1, cube, cube + 1)))
+            around = around.withColumn(axis, F.explode(F.array(*[cube + step for step in steps])))
         miles = haversine_miles(F.col("q_lat"), F.col("q_lon"), F.col("lat"), F.col("lon"))
-        met = around.join(cells, CUBE).select("kind", "q_lat", "q_lon", "level", miles.alias("miles"), F.inline("offers"))
+        # The cubes are many times as large as Spark expects, too large for a copy in every task.
+        met = around.join(cells.hint("merge"), CUBE).withColumn("miles", miles).where(within)
         order = Window.partitionBy("kind", "q_lat", "q_lon").orderBy("miles", "post_id")
-        first = met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted)
-        near = F.array_sort(F.collect_list(F.struct("miles", "post_id", "amount"))).alias("near")
-        return first.groupBy("kind", F.col("q_lat").alias("lat"), F.col("q_lon").alias("lon"), "level").agg(near)
+        offers = met.select("kind", "q_lat", "q_lon", "miles", F.inline("offers"))
+        return offers.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted)
 
-    # The cubes around a place hold all within one edge.  A search that reached farther is repeated in cubes of
-    # twice the size: their edge is longer than any line in the full cube that the place lies in.
-    found = search(queries).checkpoint()
-    farthest = 2 * F.sin(F.element_at("near", -1)["miles"] / (2 * EARTH_RADIUS_MILES)) * (1 + 1e-9)
-    sure = (F.col("level") == FIRST_LEVEL) | (F.size("near") == wanted) & (farthest <= F.pow(F.lit(2.0), -F.col("level")))
-    again = search(found.where(~sure).select(*PLACE, (F.col("level") - 1).alias("level")))
-    return found.where(sure).union(again).drop("level")
+    # The offers in a place's own cube tell how far its nearest ones can be.  Only what lies within that reach is
+    # then compared, in cubes whose edge is at least as long as the straight line to it.
+    reach = F.when(F.count("*") == wanted, F.max("miles") * (1 + 1e-9) + 1e-9).alias("reach")
+    near = search(queries, [0], F.lit(True)).groupBy(*of_place).agg(reach)
+    line = 2 * F.sin(F.least(F.col("reach") / (2 * EARTH_RADIUS_MILES), F.lit(math.pi / 2))) * (1 + 1e-9)
+    level = F.greatest(F.lit(FIRST_LEVEL), F.least(F.lit(SMALLEST_LEVEL), F.floor(-F.log2(line)))).cast("int")
+    # Without enough offers in the largest cube, the whole globe is searched.
+    near = near.withColumn("level", F.when(F.col("reach").isNull(), FIRST_LEVEL).otherwise(level)).checkpoint()
+    found = search(near, [-1, 0, 1], F.col("reach").isNull() | (F.col("miles") <= F.col("reach")))
+    return found.groupBy(*of_place).agg(F.array_sort(F.collect_list(F.struct("miles", "post_id", "amount"))).alias("near"))
 
 
 def comparable_prices(listings: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def comparable_prices(listings: DataFrame) -> DataFrame:
     places = offers.groupBy(*PLACE).agg(F.collect_list(F.struct("post_id", "amount")).alias("offers")).checkpoint()
     others = F.slice(F.filter("near", lambda x: x["post_id"] != F.col("post_id")), 1, COMPARABLES)
     amounts = F.array_sort(F.transform(others, lambda x: x["amount"]))
-    priced = listings.join(nearest_offers(places, COMPARABLES + 1), PLACE).withColumn("amounts", amounts)
+    priced = listings.join(nearest_offers(places, COMPARABLES + 1).hint("merge"), PLACE).withColumn("amounts", amounts)
     typical = F.get("amounts", F.expr("cast((size(amounts) + 1) div 2 - 1 as int)"))
     return priced.select("post_id", "link", "category", "bedrooms", "amount", F.size("amounts").cast("long").alias("n"),
                          typical.alias("typical_amount"), (F.col("amount").cast("double") / typical.cast("double")).alias("ratio"))
