@@ -104,3 +104,11 @@ def test_recent_weeks(spark):
 
 def test_run_id(spark):
     assert one(spark, run_id, dt.datetime(2024, 4, 10, 9, 5, 7), "v timestamp") == "2024-04-10T09-05-07"
+
+
+def test_python_steps_get_small_batches(spark):
+    from tidemark.session import configure
+
+    configure(spark)
+    sizes = spark.range(0, 4000, 1, 1).mapInPandas(lambda frames: (x.assign(id=len(x)).head(1) for x in frames), "id long").collect()
+    assert max(r.id for r in sizes) <= 500
