@@ -2,7 +2,10 @@
 
 import pytest
 
+from tidemark.functions.times import run_id
 from tidemark.plans import newsletter_jobs, page_jobs, report_jobs, search_jobs, snapshot_jobs, sweep_jobs
+from tidemark.sources.tables import read_table
+from tidemark.streaming.jobs import captures_of
 
 
 def plan_of(df) -> str:
@@ -38,3 +41,9 @@ def test_near_duplicates_send_no_table_of_texts_whole_to_every_task(spark, sf001
 
 def test_price_comparison_sends_no_table_of_places_whole_to_every_task(spark, sf001):
     assert "BroadcastExchange" not in plan_of(report_jobs.compare_prices(spark, sf001))
+
+
+def test_streamed_page_bodies_are_parsed_where_they_are_read(spark, sf0001):
+    landed = read_table(spark, sf0001, "captures").withColumn("run_id", run_id("run_ts"))
+    runs = landed.select("source", "run_id").distinct().checkpoint()
+    assert "hashpartitioning" not in plan_of(captures_of(landed, runs))
