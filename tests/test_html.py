@@ -125,3 +125,14 @@ def test_pages_are_selected_by_rules(spark):
                                   "capture_id long, url string, html string").where("html is not null or capture_id = 2").selectExpr("*", "url as request_url")
     rows = select_html(pages, {"item": "//ul[class=a]/li", "id": "//li@id"}).orderBy("capture_id").collect()
     assert [(r.capture_id, r.item, r.id) for r in rows] == [(1, ["one", "two"], ["1"]), (2, [], [])]
+
+
+def test_runs_of_plain_tags_are_read_in_one_go(monkeypatch):
+    calls = []
+    feed = H._TreeBuilder.parse_starttag
+    monkeypatch.setattr(H._TreeBuilder, "parse_starttag", lambda self, i: calls.append(i) or feed(self, i))
+    plain = '<ul class="a"><li id="1">one<li id="2">two &amp; three</li></ul>' * 20
+    assert len(H.parse_html(plain).elements()) == 20 and len(calls) == 1
+    # The same page with tags that are not in the plainest form.
+    odd = plain.replace('">', '" >').replace("</ul>", "</UL>")
+    assert H.parse_html(odd).all_texts() == H.parse_html(plain).all_texts() == ["one", "two & three"] * 20
