@@ -47,3 +47,12 @@ def test_streamed_page_bodies_are_parsed_where_they_are_read(spark, sf0001):
     landed = read_table(spark, sf0001, "captures").withColumn("run_id", run_id("run_ts"))
     runs = landed.select("source", "run_id").distinct().checkpoint()
     assert "hashpartitioning" not in plan_of(captures_of(landed, runs))
+
+
+def test_repeated_deliveries_of_details_are_dropped_by_the_choice_of_a_capture(spark, sf0001):
+    captures = read_table(spark, sf0001, "captures")
+    once = page_jobs.classified_attached(spark, sf0001)
+    twice = page_jobs.classified_attached(spark, {"root": sf0001, "captures": captures.unionByName(captures)})
+    assert once.count() > 0 and once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    # No sort of whole pages' fields by capture goes before that choice.
+    assert "first(desc" not in plan_of(once)
