@@ -217,3 +217,18 @@ def test_components_of_a_long_chain_are_one(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (501, 501), (None, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {i: 0 for i in range(301)} | {500: 500, 501: 500}
+
+
+def test_components_of_few_edges_are_not_dealt_over_many_tasks(spark):
+    from tidemark.operators.components import connected_components
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long"))
+        assert found.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
