@@ -136,3 +136,16 @@ def test_runs_of_plain_tags_are_read_in_one_go(monkeypatch):
     # The same page with tags that are not in the plainest form.
     odd = plain.replace('">', '" >').replace("</ul>", "</UL>")
     assert H.parse_html(odd).all_texts() == H.parse_html(plain).all_texts() == ["one", "two & three"] * 20
+
+
+def test_a_page_is_freed_without_garbage_collection():
+    import gc
+
+    page = "<html><body>" + "<div><p>one<b>two</b></p></div>" * 50 + "<x/></body></html>"
+    gc.collect()
+    gc.disable()
+    try:
+        H.parse_html(page)
+        assert not [x for x in gc.get_objects() if isinstance(x, H.Element)]
+    finally:
+        gc.enable()
