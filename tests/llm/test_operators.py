@@ -48,6 +48,11 @@ def test_token_counts_and_encoding_equal_the_library(session, odd_texts):
         assert row.ids == encode(text) and row.text == text.replace("▁", " ")
 
 
+def test_encoding_moves_no_text_between_tasks(session):
+    plan = sentence_pieces.encode_documents(documents(session, ["a text"]).coalesce(1), PIECES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "CoGroup" not in plan and "Join" not in plan
+
+
 def test_packing_places_every_token_once(session, odd_texts):
     from tokenizers import Tokenizer
 
